@@ -1,0 +1,41 @@
+-- Game-app co-run similarity ranking, enumerating basket row pairs directly.
+WITH l AS (
+    SELECT aid, pkgname, uptime FROM app_runs WHERE regexp_matches(gp, '^game_')
+),
+act AS (
+    SELECT aid, count(*) AS n FROM l WHERE aid IS NOT NULL GROUP BY aid
+),
+basket AS (
+    SELECT l.aid, l.pkgname AS item, CAST(floor(l.uptime / 86400.0) AS BIGINT) AS t,
+           row_number() OVER (PARTITION BY l.aid ORDER BY l.pkgname, l.uptime) AS pos
+    FROM l JOIN act USING (aid)
+    WHERE act.n > 1 AND act.n < 50 AND l.pkgname IS NOT NULL AND l.uptime IS NOT NULL
+),
+size AS (
+    SELECT aid, count(*) AS m FROM basket GROUP BY aid
+),
+weights AS (
+    SELECT least(x.item, y.item) AS a, greatest(x.item, y.item) AS b,
+           sum(1.0 / log10(1 + size.m) / (1 + abs(x.t - y.t))) AS w
+    FROM basket x
+    JOIN basket y ON x.aid = y.aid AND x.pos < y.pos
+    JOIN size ON size.aid = x.aid
+    GROUP BY 1, 2
+),
+pop AS (
+    SELECT l.pkgname AS item, count(*) FILTER (WHERE l.aid IS NULL OR act.n <= 50) AS n
+    FROM l LEFT JOIN act USING (aid)
+    GROUP BY 1
+),
+scored AS (
+    SELECT a, b, round(log10(w / sqrt(CAST(pa.n AS DOUBLE) * pb.n)), 6) + 0.0 AS score
+    FROM weights JOIN pop pa ON pa.item = a JOIN pop pb ON pb.item = b
+),
+edges AS (
+    SELECT a AS item_id, b AS neighbor_id, score FROM scored
+    UNION ALL
+    SELECT b AS item_id, a AS neighbor_id, score FROM scored
+)
+SELECT item_id, neighbor_id, score,
+       CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, neighbor_id) AS INTEGER) AS rn
+FROM edges
