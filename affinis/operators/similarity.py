@@ -241,3 +241,50 @@ def cooccurrence_rank(log: DataFrame, *, by: str = "source", top_k: int | None =
     if by == "source":
         return rank_by_source(edges, top_k)
     return rank_by_target(edges, top_k)
+
+
+def recommend_similar(installs: DataFrame, ranked: DataFrame, neighbors: int = 20,
+                      n: int = 10) -> DataFrame:
+    """Per device, the ``n`` apps most similar to those it has, excluding what it has.
+
+    ``installs`` holds ``aid, pkg``; a candidate's score is its best score
+    over the device's apps.  The neighbour table (``neighbors`` rows per
+    app) is small next to the installs, and the per-device ranking keeps at
+    most ``n`` rows per device.
+    """
+    owned = (installs.where(F.col("aid").isNotNull() & F.col("pkg").isNotNull())
+             .select("aid", "pkg").distinct())
+    nbrs = top_neighbors(ranked, neighbors).select(
+        F.col("item_id").alias("pkg"), F.col("neighbor_id").alias("candidate"), "score")
+    candidates = (owned.join(nbrs, "pkg")
+                  .join(owned.select("aid", F.col("pkg").alias("candidate")),
+                        ["aid", "candidate"], "left_anti")
+                  .groupBy("aid", "candidate").agg(F.max("score").alias("score")))
+    w = Window.partitionBy("aid").orderBy(F.desc("score"), F.asc("candidate"))
+    return (candidates.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= n)
+            .select("aid", "rn", F.col("candidate").alias("pkg"), "score"))
+
+
+def ordered_pairs_with_gap(events: DataFrame, block_size: int = pair_ops.DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Every ordered pair of a user's rows with different items, and the day gap.
+
+    ``events`` holds ``user_id, item_id, day`` (a date), all non-null.
+    Identical rows are collapsed into entries first; a pair of entries with
+    multiplicities ``c1`` and ``c2`` stands for ``c1 * c2`` output rows in
+    each direction, which are generated last.
+    """
+    entries = events.groupBy("user_id", "item_id", "day").agg(F.count(F.lit(1)).alias("c"))
+    sizes = entries.groupBy("user_id").agg(F.count(F.lit(1)).alias("_entries"))
+    pairs = pair_ops.blocked_pairs(entries.join(sizes, "user_id"), "user_id",
+                                   ("item_id", "day", "c"), ("item_id", "day"), "_entries",
+                                   block_size)
+    pairs = pairs.where(F.col("x.item_id") != F.col("y.item_id"))
+    both = pairs.select("user_id", F.inline(F.array(
+        F.struct(F.col("x").alias("a"), F.col("y").alias("b")),
+        F.struct(F.col("y").alias("a"), F.col("x").alias("b")))))
+    return both.select(
+        "user_id", F.col("a.item_id").alias("item1"), F.col("b.item_id").alias("item2"),
+        F.col("a.day").alias("day1"), F.col("b.day").alias("day2"),
+        F.datediff(F.col("a.day"), F.col("b.day")).alias("gap"),
+        F.explode(F.array_repeat(F.lit(0), (F.col("a.c") * F.col("b.c")).cast("int"))).alias("_copy"),
+    ).drop("_copy")

@@ -81,14 +81,27 @@ def sql_over_views(spark: SparkSession, query: str, **tables: DataFrame) -> Data
     return spark.sql(query)
 
 
-def save_table(df: DataFrame, name: str, fmt: str = "parquet", mode: str = "overwrite",
+def save_table(df: DataFrame, name: str, path: str, fmt: str = "parquet",
                partition_by: Iterable[str] | None = None) -> DataFrame:
-    """Store ``df`` as a catalog table (``CREATE TABLE AS``) and return it read back."""
-    writer = df.write.mode(mode).format(fmt)
+    """Store ``df`` as the catalog table ``name`` backed by files at ``path``.
+
+    The files are written in overwrite mode and the table is registered as
+    an external table over them, so rerunning the job (in this or a later
+    session) replaces the table's contents instead of failing on an
+    existing location.  Returns the table read back.
+    """
+    spark = df.sparkSession
+    writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+    writer.save(path)
+    if spark.catalog.tableExists(name):
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=path, source=fmt)
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
+    return spark.table(name)
 
 
 def project(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
