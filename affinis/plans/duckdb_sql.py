@@ -293,6 +293,101 @@ FROM item_log
 WHERE _col4 AND (_col0 IS NULL OR _col1 IS NULL OR _col2 IS NULL
                  OR NOT regexp_full_match(_col2, '-?[0-9]+') OR TRY_CAST(_col2 AS BIGINT) IS NULL)"""
 
+# ------------------------------------------------------------------ ratings
+
+_PARSED = r"""parsed AS (
+    SELECT line, len(f) AS nf,
+           CASE WHEN len(f) = 3 AND regexp_full_match(f[1], '-?[0-9]+') THEN TRY_CAST(f[1] AS INTEGER) END AS user_id,
+           CASE WHEN len(f) = 3 AND regexp_full_match(f[2], '-?[0-9]+') THEN TRY_CAST(f[2] AS INTEGER) END AS item_id,
+           CASE WHEN len(f) = 3 AND regexp_full_match(f[3], '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(f[3] AS DOUBLE) END AS rating
+    FROM (SELECT line, string_split(line, ',') AS f FROM rating_lines)
+),
+valid AS (
+    SELECT user_id, item_id, rating FROM parsed
+    WHERE nf = 3 AND user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL
+)"""
+
+LOAD_RATINGS = f"WITH {_PARSED} SELECT user_id, item_id, rating FROM valid"
+
+RATING_LINE_ERRORS = f"""WITH {_PARSED}
+SELECT line, CASE WHEN nf <> 3 THEN 'field_count' WHEN user_id IS NULL THEN 'bad_user'
+                  WHEN item_id IS NULL THEN 'bad_item' ELSE 'bad_rating' END AS reason
+FROM parsed
+WHERE NOT (nf = 3 AND user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL)"""
+
+DESCRIBE_RATINGS = f"""WITH {_PARSED}
+SELECT 'user_id' AS "column", count(user_id) AS count, avg(user_id) AS mean,
+       stddev_samp(user_id) AS stddev, CAST(min(user_id) AS DOUBLE) AS min, CAST(max(user_id) AS DOUBLE) AS max FROM valid
+UNION ALL
+SELECT 'item_id', count(item_id), avg(item_id), stddev_samp(item_id),
+       CAST(min(item_id) AS DOUBLE), CAST(max(item_id) AS DOUBLE) FROM valid
+UNION ALL
+SELECT 'rating', count(rating), avg(rating), stddev_samp(rating), min(rating), max(rating) FROM valid"""
+
+RATING_SPLIT = f"""WITH {_PARSED}
+SELECT user_id, item_id, rating,
+       CASE WHEN CAST(('0x' || substr(md5(concat_ws(':', '0', user_id, item_id)), 1, 8)) AS UBIGINT)
+                 / 4294967296.0 < 0.8 THEN 'train' ELSE 'test' END AS side
+FROM valid"""
+
+ITEM_MEAN_RMSE = f"""WITH {_PARSED},
+means AS (SELECT item_id, avg(rating) AS mu FROM valid GROUP BY item_id)
+SELECT count(*) AS n, sqrt(avg((mu - rating) * (mu - rating))) AS rmse
+FROM valid JOIN means USING (item_id)"""
+
+_PEARSON = f"""{_PARSED},
+col AS (SELECT user_id, item_id, avg(rating) AS rating FROM valid GROUP BY 1, 2),
+co AS (
+    SELECT x.user_id AS u, y.user_id AS v, x.rating AS rx, y.rating AS ry
+    FROM col x JOIN col y ON x.item_id = y.item_id AND x.user_id <> y.user_id
+),
+means AS (SELECT u, v, avg(rx) AS mx, avg(ry) AS my, count(*) AS n FROM co GROUP BY 1, 2),
+sums AS (
+    SELECT co.u, co.v, means.n, sum((rx - mx) * (ry - my)) AS sxy,
+           sum((rx - mx) * (rx - mx)) AS sxx, sum((ry - my) * (ry - my)) AS syy
+    FROM co JOIN means USING (u, v) GROUP BY co.u, co.v, means.n
+),
+pearson AS (
+    SELECT u AS user_id, v AS other_id, sxy / sqrt(sxx * syy) AS score, n AS co_rated
+    FROM sums WHERE sxx > 1e-9 AND syy > 1e-9
+),
+nbrs AS (
+    SELECT * FROM (
+        SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id
+                   ORDER BY round(score, 9) DESC, other_id) AS INTEGER) AS rn,
+               other_id AS neighbor_id, score
+        FROM pearson
+    ) WHERE rn <= 2
+),
+contrib AS (
+    SELECT nbrs.user_id, col.item_id, nbrs.score AS s, col.rating
+    FROM nbrs JOIN col ON col.user_id = nbrs.neighbor_id
+    WHERE NOT EXISTS (SELECT 1 FROM col c2 WHERE c2.user_id = nbrs.user_id AND c2.item_id = col.item_id)
+),
+bounds AS (SELECT min(rating) AS lo, max(rating) AS hi FROM col),
+estimates AS (
+    SELECT user_id, item_id, least(greatest(sum(s * rating) / sum(s), min(lo)), min(hi)) AS estimate
+    FROM contrib CROSS JOIN bounds
+    GROUP BY 1, 2 HAVING count(*) >= 2 AND sum(s) <> 0
+)"""
+
+USER_PEARSON = f"WITH {_PEARSON} SELECT user_id, other_id, score, co_rated FROM pearson"
+
+USER_NEIGHBORS = f"WITH {_PEARSON} SELECT user_id, rn, neighbor_id, score FROM nbrs"
+
+KNN_ESTIMATES = f"WITH {_PEARSON} SELECT user_id, item_id, estimate FROM estimates"
+
+USER_KNN_RECOMMENDATIONS = f"""WITH {_PEARSON},
+top AS (
+    SELECT * FROM (
+        SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id
+                   ORDER BY round(estimate, 9) DESC, item_id) AS INTEGER) AS rn, item_id, estimate
+        FROM estimates
+    ) WHERE rn <= 2
+)
+SELECT u.user_id, top.rn, top.item_id, top.estimate
+FROM (SELECT DISTINCT user_id FROM valid) u LEFT JOIN top USING (user_id)"""
+
 # Job name -> SQL, for the jobs whose result SQL can state exactly.
 BY_QUERY = {
     "game_app_corun_rank": GAME_APP_CORUN_RANK,
@@ -324,4 +419,13 @@ BY_QUERY = {
     "co_click_day_gaps": CO_CLICK_DAY_GAPS,
     "item_coaction_rank": ITEM_COACTION_RANK,
     "item_log_rejects": ITEM_LOG_REJECTS,
+    "load_ratings": LOAD_RATINGS,
+    "rating_line_errors": RATING_LINE_ERRORS,
+    "describe_ratings": DESCRIBE_RATINGS,
+    "rating_split": RATING_SPLIT,
+    "item_mean_rmse": ITEM_MEAN_RMSE,
+    "user_pearson": USER_PEARSON,
+    "user_neighbors": USER_NEIGHBORS,
+    "knn_estimates": KNN_ESTIMATES,
+    "user_knn_recommendations": USER_KNN_RECOMMENDATIONS,
 }
