@@ -148,3 +148,28 @@ def approx_daily_active_devices(spark: SparkSession, data_dir: str) -> DataFrame
     """Per logged day: estimated distinct devices and exact run rows."""
     return summaries.approx_distinct_by(app_runs(spark, data_dir), ["dt"], "aid", "devices",
                                         0.005, "runs")
+
+
+def app_id_dictionary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Gap-free ids of the ranked game apps, 1 for the greatest name; stored as a table."""
+    from affinis.operators.dictionary import item_dictionary
+    from affinis.sources.tables import save_table
+
+    dictionary = item_dictionary(game_ranking(spark, data_dir))
+    return save_table(dictionary, "app_id_dictionary",
+                      output or storage.output_path(spark, "app_id_dictionary"))
+
+
+def encode_corun_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The game ranking with both app names replaced by dictionary ids."""
+    from affinis.operators.dictionary import encode_edges, item_dictionary
+
+    ranked = game_ranking(spark, data_dir)
+    return encode_edges(ranked, item_dictionary(ranked))
+
+
+def dictionary_item_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct source apps the dictionary covers."""
+    from affinis.operators.dictionary import count_items
+
+    return count_items(game_ranking(spark, data_dir))

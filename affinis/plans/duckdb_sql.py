@@ -388,6 +388,54 @@ top AS (
 SELECT u.user_id, top.rn, top.item_id, top.estimate
 FROM (SELECT DISTINCT user_id FROM valid) u LEFT JOIN top USING (user_id)"""
 
+# -------------------------------------------------------- files and tables
+
+APP_RUNS_ROWS = "SELECT aid, pkgname, uptime, gp, dt FROM app_runs"
+
+APP_ID_DICTIONARY = f"""
+SELECT item_id, CAST(row_number() OVER (ORDER BY item_id DESC NULLS LAST) AS BIGINT) AS item_idx
+FROM (SELECT DISTINCT item_id FROM ({GAME_APP_CORUN_RANK}))"""
+
+ENCODE_CORUN_EDGES = f"""WITH {_RANKING}, dict AS ({APP_ID_DICTIONARY})
+SELECT s.item_idx, d.item_idx AS neighbor_idx, r.score, r.rn
+FROM ranking r
+LEFT JOIN dict s ON s.item_id IS NOT DISTINCT FROM r.item_id
+LEFT JOIN dict d ON d.item_id IS NOT DISTINCT FROM r.neighbor_id"""
+
+DICTIONARY_ITEM_COUNT = f"""
+SELECT CAST(count(*) AS BIGINT) AS n FROM (SELECT DISTINCT item_id FROM ({GAME_APP_CORUN_RANK}))"""
+
+MERGE_INSTALL_HISTORY = """
+WITH rows AS (
+    SELECT aid, pkg, install_ts AS ts FROM install_history
+    UNION ALL SELECT aid, pkg, ts FROM ad_install
+)
+SELECT aid, pkg, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS installs
+FROM rows WHERE aid IS NOT NULL AND pkg IS NOT NULL AND ts IS NOT NULL
+GROUP BY aid, pkg
+HAVING max(ts) >= TIMESTAMP '2024-03-01 00:00:00'"""
+
+_LIBSVM = r"""records AS (
+    SELECT regexp_split_to_array(t, '\s+') AS tok FROM (
+        SELECT regexp_replace(line, '^\s+|\s+$', '', 'g') AS t FROM feature_lines
+    ) WHERE t <> '' AND NOT starts_with(t, '#')
+),
+vectors AS (
+    SELECT CAST(tok[1] AS DOUBLE) AS label, 1000 AS size,
+           list_transform(tok[2:], lambda x: CAST(split_part(x, ':', 1) AS INTEGER) - 1) AS indices,
+           list_transform(tok[2:], lambda x: CAST(split_part(x, ':', 2) AS DOUBLE)) AS "values"
+    FROM records
+)"""
+
+LOAD_LIBSVM_FEATURES = f'WITH {_LIBSVM} SELECT label, CAST(size AS INTEGER) AS size, indices, "values" FROM vectors'
+
+LABELED_VECTORS_DENSE = f"""WITH {_LIBSVM}
+SELECT label, list_transform(range(size), lambda i: coalesce("values"[list_position(indices, CAST(i AS INTEGER))], 0.0)) AS features
+FROM vectors"""
+
+VECTOR_ELEMENT = f"""WITH {_LIBSVM}
+SELECT label, coalesce("values"[list_position(indices, 0)], 0.0) AS value FROM vectors"""
+
 # Job name -> SQL, for the jobs whose result SQL can state exactly.
 BY_QUERY = {
     "game_app_corun_rank": GAME_APP_CORUN_RANK,
@@ -428,4 +476,14 @@ BY_QUERY = {
     "user_neighbors": USER_NEIGHBORS,
     "knn_estimates": KNN_ESTIMATES,
     "user_knn_recommendations": USER_KNN_RECOMMENDATIONS,
+    "archive_app_runs_orc": APP_RUNS_ROWS,
+    "load_app_runs_partitions": APP_RUNS_ROWS,
+    "export_corun_rank_csv": GAME_APP_CORUN_RANK,
+    "app_id_dictionary": APP_ID_DICTIONARY,
+    "encode_corun_edges": ENCODE_CORUN_EDGES,
+    "dictionary_item_count": DICTIONARY_ITEM_COUNT,
+    "merge_install_history": MERGE_INSTALL_HISTORY,
+    "load_libsvm_features": LOAD_LIBSVM_FEATURES,
+    "labeled_vectors_dense": LABELED_VECTORS_DENSE,
+    "vector_element": VECTOR_ELEMENT,
 }
