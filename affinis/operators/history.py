@@ -4,10 +4,9 @@ The history table keeps one row per ``aid, pkg`` with the first and last
 install time and the number of install rows.  Merging is an upsert: the
 batch is reduced to the same shape, unioned with the current table, and
 re-aggregated per key, then keys whose last install is older than the
-retention cut-off are expired.  Each merge writes a new version of the
-table and appends the batch id to a ledger, so replaying a batch that is
-already in the ledger changes nothing, and a merge that stops before the
-ledger entry leaves the previous version current.
+retention cut-off are expired.  The table is a
+:class:`~affinis.sources.versioned.VersionedTable`, so replaying a batch
+that was already merged changes nothing.
 """
 
 from __future__ import annotations
@@ -18,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from affinis.sources.versioned import VersionedTable
+
 KEY = ("aid", "pkg")
 HISTORY = T.StructType([
     T.StructField("aid", T.StringType()),
@@ -26,12 +27,6 @@ HISTORY = T.StructType([
     T.StructField("last_ts", T.TimestampNTZType()),
     T.StructField("installs", T.LongType()),
 ])
-LEDGER = T.StructType([
-    T.StructField("batch_id", T.StringType()),
-    T.StructField("version", T.LongType()),
-])
-
-
 def complete_installs(events: DataFrame, ts: str) -> DataFrame:
     """Install rows with device, app and time, as ``aid, pkg, ts``."""
     return (events.select("aid", "pkg", F.col(ts).alias("ts"))
@@ -63,43 +58,21 @@ def upsert(history: DataFrame, batch: DataFrame, keep_since: dt.datetime | None)
 
 
 class InstallHistoryStore:
-    """Versioned history table with a ledger of merged batch ids under ``root``."""
+    """The history as a versioned table under ``root``; each batch id merges once."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _ledger(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LEDGER).parquet(f"{self.root}/ledger")
-        except Exception:
-            return self.spark.createDataFrame([], LEDGER)
-
-    def _state(self) -> tuple[int, set[str]]:
-        rows = self._ledger().collect()
-        version = max((r.version for r in rows), default=0)
-        return version, {r.batch_id for r in rows}
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/v{version:08d}"
+        self.table = VersionedTable(spark, root, HISTORY)
 
-    def current(self) -> DataFrame:
-        version, _ = self._state()
-        if version == 0:
-            return self.spark.createDataFrame([], HISTORY)
-        return self.spark.read.schema(HISTORY).parquet(self._version_path(version))
+    def current(self, keep_since: dt.datetime | None = None) -> DataFrame:
+        """The history, optionally without keys last seen before ``keep_since``."""
+        cur = self.table.current()
+        if keep_since is not None:
+            cur = cur.where(F.col("last_ts") >= F.lit(keep_since).cast("timestamp_ntz"))
+        return cur
 
     def merge(self, batch: DataFrame, batch_id: str, keep_since: dt.datetime | None = None) -> bool:
         """Merge ``aid, pkg, ts`` rows once, expiring keys last seen before ``keep_since``.
 
         Returns False, changing nothing, for a batch id already merged.
         """
-        version, done = self._state()
-        if batch_id in done:
-            return False
-        merged = upsert(self.current(), batch, keep_since)
-        new_version = version + 1
-        merged.write.mode("overwrite").parquet(self._version_path(new_version))
-        entry = self.spark.createDataFrame([(batch_id, new_version)], LEDGER)
-        entry.write.mode("append").parquet(f"{self.root}/ledger")
-        return True
+        return self.table.apply(batch_id, lambda cur: upsert(cur, batch, keep_since))

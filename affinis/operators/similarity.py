@@ -55,13 +55,14 @@ def interaction_entries(log: DataFrame) -> DataFrame:
     return log.groupBy("user_id", "item_id", "t").agg(F.count(F.lit(1)).alias("c"))
 
 
-def entries_with_activity(log: DataFrame) -> DataFrame:
+def entries_with_activity(log: DataFrame | None = None, entries: DataFrame | None = None) -> DataFrame:
     """Entries of the log, each with ``n``, the rows of its user in the log.
 
     ``n`` counts every row of the user, including rows whose item or time is
-    null; it is null for the null user.
+    null; it is null for the null user.  Pre-aggregated ``entries`` may be
+    given instead of the log.
     """
-    entries = interaction_entries(log)
+    entries = interaction_entries(log) if entries is None else entries
     activity = entries.groupBy("user_id").agg(F.sum("c").alias("n"))
     return entries.join(activity, "user_id", "left")
 
@@ -203,7 +204,8 @@ def pair_volume(log: DataFrame, above: int = 1, below: int = 50) -> DataFrame:
         F.coalesce(F.sum("m"), F.lit(0)).cast("long").alias("basket_rows"))
 
 
-def cooccurrence_pairs(log: DataFrame, *, above: int | None = 1, below: int | None = 50,
+def cooccurrence_pairs(log: DataFrame | None = None, *, entries: DataFrame | None = None,
+                       above: int | None = 1, below: int | None = 50,
                        cap: int | None = 50, popularity_log: DataFrame | None = None,
                        same_item_pairs: bool = True, digits: int | None = 6) -> DataFrame:
     """Scored unordered pairs ``item_a <= item_b`` with weight, popularity and score.
@@ -211,15 +213,18 @@ def cooccurrence_pairs(log: DataFrame, *, above: int | None = 1, below: int | No
     With ``below`` set, baskets are bounded and expanded as arrays; without
     bounds they are expanded by a blocked self-join.  Popularity counts the
     log with users above ``cap`` excluded, or, when ``popularity_log`` is
-    given, every row of that log.
+    given, every row of that log.  Instead of the log, its ``entries``
+    (``user_id, item_id, t, c``) may be given, as kept by incremental jobs.
     """
+    if entries is None:
+        entries = interaction_entries(log)
     needs_activity = above is not None or below is not None or (
         cap is not None and popularity_log is None)
     if needs_activity:
-        scored = entries_with_activity(log)
+        scored = entries_with_activity(entries=entries)
         baskets = basket_entries(scored, above, below)
     else:
-        baskets = _complete(interaction_entries(log))
+        baskets = _complete(entries)
     baskets = baskets.select("user_id", *ENTRY_FIELDS)
     if below is not None:
         weights = bounded_pair_weights(baskets, same_item_pairs)
@@ -230,12 +235,12 @@ def cooccurrence_pairs(log: DataFrame, *, above: int | None = 1, below: int | No
     elif cap is not None:
         popularity = capped_popularity(scored, cap)
     else:
-        popularity = item_popularity(log)
+        popularity = entries.groupBy("item_id").agg(F.sum("c").cast("long").alias("pop"))
     return score_pairs(weights, popularity, digits)
 
 
-def cooccurrence_rank(log: DataFrame, *, by: str = "source", top_k: int | None = None,
-                      **options) -> DataFrame:
+def cooccurrence_rank(log: DataFrame | None = None, *, by: str = "source",
+                      top_k: int | None = None, **options) -> DataFrame:
     """The ranked, symmetric similarity table ``item_id, neighbor_id, score, rn``."""
     edges = symmetrize(cooccurrence_pairs(log, **options))
     if by == "source":

@@ -436,6 +436,18 @@ FROM vectors"""
 VECTOR_ELEMENT = f"""WITH {_LIBSVM}
 SELECT label, coalesce("values"[list_position(indices, 0)], 0.0) AS value FROM vectors"""
 
+# -------------------------------------------------------------- streams
+
+STREAM_APP_RUNS_INGEST = """
+SELECT aid, pkgname, uptime, gp, dt FROM app_runs
+WHERE aid IS NOT NULL AND pkgname IS NOT NULL AND uptime IS NOT NULL AND uptime > 0"""
+
+STREAM_OFFER_FUNNEL_COUNTS = f"""WITH {_EVENTS}
+SELECT pkg, count(*) FILTER (WHERE stage = 'shows') AS shows,
+       count(*) FILTER (WHERE stage = 'clicks') AS clicks,
+       count(*) FILTER (WHERE stage = 'installs') AS installs
+FROM ev WHERE pkg IN {OFFERS} GROUP BY pkg"""
+
 # Job name -> SQL, for the jobs whose result SQL can state exactly.
 BY_QUERY = {
     "game_app_corun_rank": GAME_APP_CORUN_RANK,
@@ -486,4 +498,10 @@ BY_QUERY = {
     "load_libsvm_features": LOAD_LIBSVM_FEATURES,
     "labeled_vectors_dense": LABELED_VECTORS_DENSE,
     "vector_element": VECTOR_ELEMENT,
+    "stream_app_runs_ingest": STREAM_APP_RUNS_INGEST,
+    "stream_offer_funnel_counts": STREAM_OFFER_FUNNEL_COUNTS,
+    "stream_offer_ctr": OFFER_CTR,
+    "stream_install_history_merge": MERGE_INSTALL_HISTORY,
+    "stream_game_app_popularity": GAME_APP_POPULARITY,
+    "stream_corun_rank_refresh": GAME_APP_CORUN_RANK,
 }
