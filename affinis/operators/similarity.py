@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from affinis.functions.scores import activity_weight, normalized_score, time_decay
 from affinis.operators import pairs as pair_ops
+from affinis.sources.storage import materialize
 
 ENTRY_FIELDS = ("item_id", "t", "c")
 
@@ -221,7 +222,11 @@ def cooccurrence_pairs(log: DataFrame | None = None, *, entries: DataFrame | Non
     needs_activity = above is not None or below is not None or (
         cap is not None and popularity_log is None)
     if needs_activity:
-        scored = entries_with_activity(entries=entries)
+        # Baskets, popularity and the activity bounds all read the same
+        # entries; checkpointing them keeps the raw log to a single scan
+        # (filters pushed into one branch would otherwise make the branches
+        # differ and each rescan the log) and cuts the lineage.
+        scored = materialize(entries_with_activity(entries=entries))
         baskets = basket_entries(scored, above, below)
     else:
         baskets = _complete(entries)
