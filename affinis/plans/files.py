@@ -24,7 +24,7 @@ def archive_app_runs_orc(spark: SparkSession, data_dir: str, output: str | None
 
 
 def export_corun_rank_csv(spark: SparkSession, data_dir: str, output: str | None = None,
-                          single_file: bool = True) -> DataFrame:
+                          single_file: bool = False) -> DataFrame:
     """Export the game ranking as headerless CSV (one file when asked) and read it back."""
     path = output or storage.output_path(spark, "game_app_corun_rank_csv")
     write_csv(game_ranking(spark, data_dir), path, single_file=single_file)
