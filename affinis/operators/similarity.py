@@ -135,9 +135,9 @@ def unbounded_pair_weights(baskets: DataFrame, same_item_pairs: bool = True,
     """Pair weights of baskets of any size, spreading large baskets over tasks."""
     sizes = baskets.groupBy("user_id").agg(
         F.sum("c").alias("m"), F.count(F.lit(1)).alias("_entries"))
-    sized = baskets.join(sizes, "user_id")
+    sized = materialize(baskets.join(sizes, "user_id"))
     cross = pair_ops.blocked_pairs(sized, "user_id", ENTRY_FIELDS + ("m",),
-                                   ("item_id", "t"), "_entries", block_size)
+                                   ("item_id", "t"), "_entries", block_size, checkpoint=False)
     cross = cross.select("x", "y", F.col("x.m").alias("m"), F.lit(False).alias("same"))
     selfs = (sized.where(F.col("c") > 1)
              .select(F.struct(*ENTRY_FIELDS, "m").alias("x")).select(
@@ -229,6 +229,9 @@ def cooccurrence_pairs(log: DataFrame | None = None, *, entries: DataFrame | Non
         scored = materialize(entries_with_activity(entries=entries))
         baskets = basket_entries(scored, above, below)
     else:
+        if popularity_log is None:
+            # Popularity and baskets both read the entries: compute them once.
+            entries = materialize(entries)
         baskets = _complete(entries)
     baskets = baskets.select("user_id", *ENTRY_FIELDS)
     if below is not None:

@@ -69,7 +69,8 @@ def item_mean_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collapsed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return knn.collapse_ratings(ratings(spark, data_dir))
+    """One rating per (user, item), checkpointed: every neighbourhood step reads it."""
+    return storage.materialize(knn.collapse_ratings(ratings(spark, data_dir)))
 
 
 def user_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +93,7 @@ def knn_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_knn_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two best-estimated unrated items per user, stored as the recommendations table."""
     valid = load_ratings(spark, data_dir)
-    collapsed = knn.collapse_ratings(valid)
+    collapsed = storage.materialize(knn.collapse_ratings(valid))
     neighbors = knn.user_neighbors(knn.user_pearson(collapsed), 2)
     recs = knn.knn_recommend(valid, knn.knn_estimates(collapsed, neighbors), 2)
     return save_table(recs, "user_knn_recommendations",
