@@ -73,3 +73,30 @@ def sparse_element(indices, values, index: int) -> Column:
 def dense_element(features, index: int) -> Column:
     """Component ``index`` (zero-based) of a dense array."""
     return F.get(_col(features), index)
+
+
+def labeled_vectors(df, label: str, features: str, sparse: bool = False):
+    """Labeled feature rows from an ``array<float|double>`` column.
+
+    Dense rows get an ML ``Vector`` column (``array_to_vector``); sparse rows
+    get ``size, indices, values`` columns holding the non-zero entries.
+    """
+    from pyspark.ml.functions import array_to_vector
+
+    arr = F.col(features).cast("array<double>")
+    if not sparse:
+        return df.select(F.col(label).cast("double").alias("label"),
+                         array_to_vector(arr).alias("features"))
+    entries = F.filter(F.transform(arr, lambda v, i: F.struct(i.alias("i"), v.alias("v"))),
+                       lambda e: e["v"] != 0.0)
+    return df.select(F.col(label).cast("double").alias("label"),
+                     F.size(arr).alias("size"),
+                     F.transform(entries, lambda e: e["i"]).alias("indices"),
+                     F.transform(entries, lambda e: e["v"]).alias("values"))
+
+
+def vector_component(features, index: int) -> Column:
+    """Component ``index`` (zero-based) of an ML ``Vector`` column, sparse or dense."""
+    from pyspark.ml.functions import vector_to_array
+
+    return F.get(vector_to_array(_col(features)), index)

@@ -51,6 +51,35 @@ def user_activity(log: DataFrame) -> DataFrame:
     return log.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
 
 
+def keep_active_users(log: DataFrame, above: int = 1, below: int = 50) -> DataFrame:
+    """Rows of users with ``above < n < below`` rows (both strict); null users dropped.
+
+    The counts are a partial aggregation; the rows are then semi-joined to
+    the qualifying users, a join whose hot keys adaptive execution splits.
+    """
+    active = (user_activity(log)
+              .where(F.col("user_id").isNotNull() & (F.col("n") > above) & (F.col("n") < below))
+              .select("user_id"))
+    return log.join(active, "user_id", "left_semi")
+
+
+def drop_heavy_users(log: DataFrame, cap: int = 50) -> DataFrame:
+    """Remove rows of users with more than ``cap`` rows; rows of the null user stay."""
+    heavy = user_activity(log).where(F.col("n") > cap).select("user_id")
+    return log.join(heavy, log["user_id"].eqNullSafe(heavy["user_id"]), "left_anti")
+
+
+def user_baskets(log: DataFrame) -> DataFrame:
+    """Each user's ``(item_id, t)`` rows as one sorted array, repeats included.
+
+    One array per user: use it only where the basket size is bounded (for
+    instance after :func:`keep_active_users`); unbounded baskets are paired
+    by :func:`affinis.operators.pairs.blocked_pairs` instead.
+    """
+    return log.groupBy("user_id").agg(
+        F.sort_array(F.collect_list(F.struct("item_id", "t"))).alias("items"))
+
+
 def interaction_entries(log: DataFrame) -> DataFrame:
     """Collapse identical (user, item, t) rows into entries with multiplicity ``c``."""
     return log.groupBy("user_id", "item_id", "t").agg(F.count(F.lit(1)).alias("c"))
