@@ -167,3 +167,15 @@ def co_click_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     log = clicks.select(F.col("aid").alias("user_id"), F.col("pkg").alias("item_id"),
                         day_of_timestamp("ts").alias("t"))
     return sim.cooccurrence_rank(log, above=None, below=None, cap=None)
+
+
+def offer_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shows, clicks and installs per offer and event day (null day for rows without a time)."""
+    shows, clicks, installs, offers = _logs(spark, data_dir, "ad_show", "ad_click", "ad_install", "offers")
+    stages = {name: df.select("aid", "pkg", F.to_date("ts").alias("day"))
+              for name, df in {"shows": shows, "clicks": clicks, "installs": installs}.items()}
+    parts = [df.select("pkg", "day", F.lit(name).alias("_stage")) for name, df in stages.items()]
+    tagged = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    tagged = tagged.join(F.broadcast(aud.distinct_offers(offers)), "pkg", "left_semi")
+    return tagged.groupBy("pkg", "day").agg(*[
+        F.count(F.when(F.col("_stage") == s, F.lit(1))).cast("long").alias(s) for s in aud.FUNNEL])

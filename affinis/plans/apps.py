@@ -173,3 +173,37 @@ def dictionary_item_count(spark: SparkSession, data_dir: str) -> DataFrame:
     from affinis.operators.dictionary import count_items
 
     return count_items(game_ranking(spark, data_dir))
+
+
+def game_app_neighbor_coverage(spark: SparkSession, data_dir: str,
+                               k: int = AUDIENCE_NEIGHBORS) -> DataFrame:
+    """Per ranked game app: neighbours, best score and the score at rank ``k``.
+
+    Shows how deep each app's neighbour list is before choosing how many
+    neighbours an audience draws on; ``kth_score`` is null for apps with
+    fewer than ``k`` neighbours.
+    """
+    ranked = game_ranking(spark, data_dir)
+    return ranked.groupBy("item_id").agg(
+        F.count(F.lit(1)).cast("long").alias("neighbors"),
+        F.max("score").alias("best_score"),
+        F.max(F.when(F.col("rn") == k, F.col("score"))).alias("kth_score"))
+
+
+def game_category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalog game app: run rows, rows the logged-category filter keeps, and rows it misses.
+
+    The similarity jobs select game rows by the category as logged, which is
+    sometimes re-cased, padded, a variant or null; this report measures how
+    many runs of catalog games that filter leaves out.  The catalog is a
+    fixed dimension, so it is broadcast.
+    """
+    catalog = (load(spark, data_dir, "app_catalog").where(F.col("gp").rlike(GAME_PATTERN))
+               .select("pkgname", F.col("gp").alias("catalog_gp")))
+    runs = app_runs(spark, data_dir).where(F.col("pkgname").isNotNull())
+    joined = runs.join(F.broadcast(catalog), "pkgname")
+    kept = F.coalesce(F.col("gp").rlike(GAME_PATTERN), F.lit(False))
+    return joined.groupBy("pkgname", "catalog_gp").agg(
+        F.count(F.lit(1)).cast("long").alias("runs"),
+        F.count(F.when(kept, F.lit(1))).cast("long").alias("kept"),
+        F.count(F.when(~kept, F.lit(1))).cast("long").alias("missed"))

@@ -448,6 +448,32 @@ SELECT pkg, count(*) FILTER (WHERE stage = 'shows') AS shows,
        count(*) FILTER (WHERE stage = 'installs') AS installs
 FROM ev WHERE pkg IN {OFFERS} GROUP BY pkg"""
 
+# ----------------------------------------------------- added reports
+
+GAME_APP_NEIGHBOR_COVERAGE = f"""WITH {_RANKING}
+SELECT item_id, count(*) AS neighbors, max(score) AS best_score,
+       max(CASE WHEN rn = 20 THEN score END) AS kth_score
+FROM ranking GROUP BY item_id"""
+
+GAME_CATEGORY_COVERAGE = """
+SELECT r.pkgname, c.gp AS catalog_gp, count(*) AS runs,
+       count(*) FILTER (WHERE coalesce(regexp_matches(r.gp, '^game_'), false)) AS kept,
+       count(*) FILTER (WHERE NOT coalesce(regexp_matches(r.gp, '^game_'), false)) AS missed
+FROM app_runs r JOIN app_catalog c ON c.pkgname = r.pkgname
+WHERE regexp_matches(c.gp, '^game_')
+GROUP BY 1, 2"""
+
+OFFER_DAILY_FUNNEL = f"""
+WITH ev AS (
+    SELECT 'shows' AS stage, pkg, CAST(ts AS DATE) AS day FROM ad_show
+    UNION ALL SELECT 'clicks', pkg, CAST(ts AS DATE) FROM ad_click
+    UNION ALL SELECT 'installs', pkg, CAST(ts AS DATE) FROM ad_install
+)
+SELECT pkg, day, count(*) FILTER (WHERE stage = 'shows') AS shows,
+       count(*) FILTER (WHERE stage = 'clicks') AS clicks,
+       count(*) FILTER (WHERE stage = 'installs') AS installs
+FROM ev WHERE pkg IN {OFFERS} GROUP BY pkg, day"""
+
 # Job name -> SQL, for the jobs whose result SQL can state exactly.
 BY_QUERY = {
     "game_app_corun_rank": GAME_APP_CORUN_RANK,
@@ -504,4 +530,7 @@ BY_QUERY = {
     "stream_install_history_merge": MERGE_INSTALL_HISTORY,
     "stream_game_app_popularity": GAME_APP_POPULARITY,
     "stream_corun_rank_refresh": GAME_APP_CORUN_RANK,
+    "game_app_neighbor_coverage": GAME_APP_NEIGHBOR_COVERAGE,
+    "game_category_coverage": GAME_CATEGORY_COVERAGE,
+    "offer_daily_funnel": OFFER_DAILY_FUNNEL,
 }

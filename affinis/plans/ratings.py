@@ -141,3 +141,15 @@ def als_model_factors(spark: SparkSession, data_dir: str, output: str | None = N
     path = output or storage.output_path(spark, "als_model")
     _model(spark, data_dir).write().overwrite().save(path)
     return mf.factor_tables(ALSModel.load(path))
+
+
+def als_collapsed_training_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training error of ALS fitted to (user, item) mean ratings.
+
+    With repeated, conflicting ratings of a pair no model can fit every row;
+    fitting and scoring the pair means shows how well the factors fit.
+    """
+    collapsed = knn.collapse_ratings(ratings(spark, data_dir))
+    model = mf.als_fit(collapsed, seed=ALS_SEED)
+    scored = mf.als_predict(model, collapsed)
+    return ev.rating_rmse(scored, collapsed, "n_pairs")

@@ -53,3 +53,9 @@ def test_strict_load_fails_on_quarantined_lines(spark, small):
     assert ratings.rating_line_errors(spark, small).count() > 0
     with pytest.raises(Exception):
         ratings.load_ratings(spark, small, strict=True).count()
+
+
+def test_collapsed_training_error_is_small(spark, small):
+    out = ratings.als_collapsed_training_rmse(spark, small).first()
+    pairs = ratings.ratings(spark, small).select("user_id", "item_id").distinct().count()
+    assert out.n_pairs == out.n_scored == pairs and out.rmse < 0.1
