@@ -151,6 +151,19 @@ def audience_rate(stages: Mapping[str, DataFrame], offers: DataFrame, members: D
     return stage_rate(counts, denominator, numerator, name)
 
 
+def audience_ctr(shows: DataFrame, clicks: DataFrame, offers: DataFrame,
+                 members: DataFrame) -> DataFrame:
+    """Click-through rate per offer over the events of audience members."""
+    return audience_rate({"shows": shows, "clicks": clicks}, offers, members, "shows", "clicks", "ctr")
+
+
+def audience_cvr(clicks: DataFrame, installs: DataFrame, offers: DataFrame,
+                 members: DataFrame) -> DataFrame:
+    """Conversion rate per offer over the events of audience members."""
+    return audience_rate({"clicks": clicks, "installs": installs}, offers, members,
+                         "clicks", "installs", "cvr")
+
+
 FUNNEL = ("shows", "clicks", "installs")
 
 

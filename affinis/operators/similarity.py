@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from affinis.functions.scores import activity_weight, normalized_score, time_decay
+from affinis.functions.scores import activity_weight, click_day_gap, normalized_score, time_decay
 from affinis.operators import pairs as pair_ops
 from affinis.sources.storage import materialize
 
@@ -285,6 +285,33 @@ def cooccurrence_rank(log: DataFrame | None = None, *, by: str = "source",
     return rank_by_target(edges, top_k)
 
 
+def category_similarity(log: DataFrame, pattern: str = "^game_", cap: int = 50,
+                        top_k: int | None = None, same_item_pairs: bool = True) -> DataFrame:
+    """Similarity within a category: rows whose ``category`` matches ``pattern``.
+
+    Users with ``1 < n < cap`` rows in the category form baskets; users above
+    ``cap`` are left out of popularity.  Ranked within the first item.
+    ``log`` has ``user_id, item_id, t, category``.
+    """
+    rows = filter_category(log, "category", pattern).select("user_id", "item_id", "t")
+    return cooccurrence_rank(rows, top_k=top_k, above=1, below=cap, cap=cap,
+                             same_item_pairs=same_item_pairs)
+
+
+def item_similarity(log: DataFrame, flag: str | None = None, top_k: int | None = None,
+                    same_item_pairs: bool = True) -> DataFrame:
+    """Similarity over flagged rows with no activity bounds, ranked within the second item.
+
+    Popularity counts every row of ``log``, whatever its flag.  ``log`` has
+    ``user_id, item_id, t`` and, when ``flag`` is given, that boolean column.
+    """
+    rows = filter_flagged(log, flag) if flag is not None else log
+    return cooccurrence_rank(rows.select("user_id", "item_id", "t"), by="target", top_k=top_k,
+                             above=None, below=None, cap=None,
+                             popularity_log=log.select("item_id"),
+                             same_item_pairs=same_item_pairs)
+
+
 def recommend_similar(installs: DataFrame, ranked: DataFrame, neighbors: int = 20,
                       n: int = 10) -> DataFrame:
     """Per device, the ``n`` apps most similar to those it has, excluding what it has.
@@ -327,6 +354,6 @@ def ordered_pairs_with_gap(events: DataFrame, block_size: int = pair_ops.DEFAULT
     return both.select(
         "user_id", F.col("a.item_id").alias("item1"), F.col("b.item_id").alias("item2"),
         F.col("a.day").alias("day1"), F.col("b.day").alias("day2"),
-        F.datediff(F.col("a.day"), F.col("b.day")).alias("gap"),
+        click_day_gap("a.day", "b.day").alias("gap"),
         F.explode(F.array_repeat(F.lit(0), (F.col("a.c") * F.col("b.c")).cast("int"))).alias("_copy"),
     ).drop("_copy")

@@ -92,15 +92,13 @@ def approx_audience_tier_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def audience_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click-through rate per offer over widest-tier members' events."""
     shows, clicks, offers = _logs(spark, data_dir, "ad_show", "ad_click", "offers")
-    return aud.audience_rate({"shows": shows, "clicks": clicks}, offers,
-                             audience_members(spark, data_dir), "shows", "clicks", "ctr")
+    return aud.audience_ctr(shows, clicks, offers, audience_members(spark, data_dir))
 
 
 def audience_cvr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion rate per offer over widest-tier members' events."""
     clicks, installs, offers = _logs(spark, data_dir, "ad_click", "ad_install", "offers")
-    return aud.audience_rate({"clicks": clicks, "installs": installs}, offers,
-                             audience_members(spark, data_dir), "clicks", "installs", "cvr")
+    return aud.audience_cvr(clicks, installs, offers, audience_members(spark, data_dir))
 
 
 def offer_funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
