@@ -56,15 +56,15 @@ def bounded_pairs(entries: DataFrame, group: str, fields: Sequence[str],
 
 def blocked_pairs(entries: DataFrame, group: str, fields: Sequence[str],
                   order: Sequence[str], size_col: str,
-                  block_size: int = DEFAULT_BLOCK_SIZE, checkpoint: bool = True) -> DataFrame:
+                  block_size: int = DEFAULT_BLOCK_SIZE, materialized: bool = False) -> DataFrame:
     """All unordered pairs of *different* entries of each group.
 
     ``order`` names fields that are unique within a group and give the
     pair a direction (``x < y``); ``size_col`` holds the number of entries
     of the entry's group.  Returns ``group, x, y`` with ``x`` and ``y``
-    structs of ``fields``.  Both sides of the self-join read one checkpoint
-    of the keyed entries (skip it with ``checkpoint=False`` when the input
-    is already materialized), so the input is computed once and a lost
+    structs of ``fields``.  Both sides of the self-join read one written
+    copy of the keyed entries (pass ``materialized=True`` when the input is
+    already a written table), so the input is computed once and a lost
     executor re-reads files instead of recomputing the input.
     """
     blocks = F.greatest(F.lit(1), F.ceil(F.col(size_col) / F.lit(float(block_size)))).cast("int")
@@ -73,7 +73,7 @@ def blocked_pairs(entries: DataFrame, group: str, fields: Sequence[str],
              .withColumn("_blk", F.pmod(F.xxhash64(*order), F.col("_nb")).cast("int"))
              .withColumn("_rec", F.struct(*fields))
              .withColumn("_key", F.struct(*order)))
-    if checkpoint:
+    if not materialized:
         keyed = materialize(keyed)
     left = keyed.select(
         group, F.col("_blk").alias("_p"),

@@ -166,7 +166,7 @@ def unbounded_pair_weights(baskets: DataFrame, same_item_pairs: bool = True,
         F.sum("c").alias("m"), F.count(F.lit(1)).alias("_entries"))
     sized = materialize(baskets.join(sizes, "user_id"))
     cross = pair_ops.blocked_pairs(sized, "user_id", ENTRY_FIELDS + ("m",),
-                                   ("item_id", "t"), "_entries", block_size, checkpoint=False)
+                                   ("item_id", "t"), "_entries", block_size, materialized=True)
     cross = cross.select("x", "y", F.col("x.m").alias("m"), F.lit(False).alias("same"))
     selfs = (sized.where(F.col("c") > 1)
              .select(F.struct(*ENTRY_FIELDS, "m").alias("x")).select(
@@ -252,7 +252,7 @@ def cooccurrence_pairs(log: DataFrame | None = None, *, entries: DataFrame | Non
         cap is not None and popularity_log is None)
     if needs_activity:
         # Baskets, popularity and the activity bounds all read the same
-        # entries; checkpointing them keeps the raw log to a single scan
+        # entries; writing them once keeps the raw log to a single scan
         # (filters pushed into one branch would otherwise make the branches
         # differ and each rescan the log) and cuts the lineage.
         scored = materialize(entries_with_activity(entries=entries))

@@ -60,7 +60,7 @@ def audience_members(spark: SparkSession, data_dir: str, tier: int = WIDEST_TIER
 def audience_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the nested look-alike tiers and store each as its own catalog table.
 
-    The per-device best rank is checkpointed once, so the tier tables are
+    The per-device best rank is materialized once, so the tier tables are
     cheap filters of it rather than four runs of the similarity job.
     """
     best = storage.materialize(audience_best_rank(spark, data_dir))

@@ -69,7 +69,7 @@ def item_mean_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collapsed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One rating per (user, item), checkpointed: every neighbourhood step reads it."""
+    """One rating per (user, item), materialized: every neighbourhood step reads it."""
     return storage.materialize(knn.collapse_ratings(ratings(spark, data_dir)))
 
 

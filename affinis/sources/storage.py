@@ -27,13 +27,6 @@ def shared_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_affinis"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Give the SparkContext a reliable checkpoint folder when none is set."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_root(spark) + "/checkpoints")
-
-
 def output_path(spark: SparkSession, name: str) -> str:
     """Stable output folder of a job; rewriting it replaces earlier output."""
     return f"{shared_root(spark)}/affinis/outputs/{name}"
@@ -44,13 +37,18 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/affinis/runs/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint.
+def materialize(df: DataFrame, name: str = "work") -> DataFrame:
+    """Cut the lineage of ``df`` by writing it as a Parquet work table and reading it back.
 
-    The checkpoint is written to shared storage, so a lost executor costs a
-    re-read of the files instead of a recomputation of the whole plan, and
-    non-deterministic steps (sampled range bounds, for instance) are fixed
-    once for every consumer.
+    The table lies in the shared folder, so a lost executor costs a re-read
+    of files instead of a recomputation of the whole plan, every consumer
+    reads one copy (filters pushed into one branch cannot make branches
+    diverge and rescan the source), and non-deterministic steps (sampled
+    range bounds, for instance) are fixed once.  Parquet keeps the copy
+    columnar and compressed, far smaller than row-serialized checkpoint
+    blocks.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
