@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from affinis.functions.scores import day_of_epoch_seconds
 from affinis.operators import similarity as sim
 from affinis.operators import summaries
+from affinis.operators.dictionary import count_items, encode_edges, item_dictionary
 from affinis.sources import schemas, storage
-from affinis.sources.tables import load, number_range
+from affinis.sources.tables import load, number_range, save_table
 
 GAME_PATTERN = "^game_"
 # Devices need more than ACTIVE_ABOVE and fewer than ACTIVE_BELOW game rows
@@ -152,9 +153,6 @@ def approx_daily_active_devices(spark: SparkSession, data_dir: str) -> DataFrame
 
 def app_id_dictionary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Gap-free ids of the ranked game apps, 1 for the greatest name; stored as a table."""
-    from affinis.operators.dictionary import item_dictionary
-    from affinis.sources.tables import save_table
-
     dictionary = item_dictionary(game_ranking(spark, data_dir))
     return save_table(dictionary, "app_id_dictionary",
                       output or storage.output_path(spark, "app_id_dictionary"))
@@ -162,16 +160,12 @@ def app_id_dictionary(spark: SparkSession, data_dir: str, output: str | None = N
 
 def encode_corun_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The game ranking with both app names replaced by dictionary ids."""
-    from affinis.operators.dictionary import encode_edges, item_dictionary
-
     ranked = game_ranking(spark, data_dir)
     return encode_edges(ranked, item_dictionary(ranked))
 
 
 def dictionary_item_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct source apps the dictionary covers."""
-    from affinis.operators.dictionary import count_items
-
     return count_items(game_ranking(spark, data_dir))
 
 

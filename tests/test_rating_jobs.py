@@ -59,3 +59,10 @@ def test_collapsed_training_error_is_small(spark, small):
     out = ratings.als_collapsed_training_rmse(spark, small).first()
     pairs = ratings.ratings(spark, small).select("user_id", "item_id").distinct().count()
     assert out.n_pairs == out.n_scored == pairs and out.rmse < 0.1
+
+
+def test_inferred_schema_reads_every_nonempty_line(spark, small):
+    df = ratings.infer_rating_schema(spark, small)
+    lines = ratings.rating_lines(spark, small).where("line != ''").count()
+    assert df.count() == lines and len(df.columns) >= 1
+    assert {f.dataType.typeName() for f in df.schema.fields} <= {"string", "integer", "long", "double"}
