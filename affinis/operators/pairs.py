@@ -29,7 +29,7 @@ from affinis.sources.storage import materialize
 
 # Entries per block of a split group; a block pair yields at most
 # block_size ** 2 candidate pairs for one task.
-DEFAULT_BLOCK_SIZE = 2048
+DEFAULT_BLOCK_SIZE = 512
 
 
 def bounded_pairs(entries: DataFrame, group: str, fields: Sequence[str],
@@ -83,7 +83,13 @@ def blocked_pairs(entries: DataFrame, group: str, fields: Sequence[str],
         group, F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("_p"),
         F.col("_blk").alias("_q"),
         F.col("_rec").alias("y"), F.col("_key").alias("_ky"))
-    joined = left.join(right, [group, "_p", "_q"])
+    # The join's input is small next to its output (a block pair yields up to
+    # block_size ** 2 rows), so adaptive coalescing by input size would pack
+    # many block pairs into one task.  An explicit partition count is never
+    # coalesced: block pairs stay spread over the session's shuffle partitions.
+    parts = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [group, "_p", "_q"]
+    joined = left.repartition(parts, *keys).join(right.repartition(parts, *keys), keys)
     return (joined
             .where((F.col("_p") < F.col("_q")) | (F.col("_kx") < F.col("_ky")))
             .select(group, "x", "y"))
