@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from affinis.operators import evaluation as ev
 from affinis.operators import factorization as mf

@@ -1,5 +1,4 @@
 from pyspark.ml.linalg import SparseVector, Vectors
-from pyspark.sql import functions as F
 
 from affinis.functions import vectors as V
 from affinis.operators import evaluation as ev
