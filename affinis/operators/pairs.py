@@ -57,10 +57,10 @@ def bounded_pairs(entries: DataFrame, group: str, fields: Sequence[str],
 def blocked_pairs(entries: DataFrame, group: str, fields: Sequence[str],
                   order: Sequence[str], size_col: str,
                   block_size: int = DEFAULT_BLOCK_SIZE, materialized: bool = False) -> DataFrame:
-    """All unordered pairs of *different* entries of each group.
+    """All unordered pairs of *different* entries of each group, oriented ``x < y``.
 
-    ``order`` names fields that are unique within a group and give the
-    pair a direction (``x < y``); ``size_col`` holds the number of entries
+    ``order`` names fields that are unique within a group and give each
+    pair its direction (``x`` before ``y`` in that order); ``size_col`` holds the number of entries
     of the entry's group.  Returns ``group, x, y`` with ``x`` and ``y``
     structs of ``fields``.  Both sides of the self-join read one written
     copy of the keyed entries (pass ``materialized=True`` when the input is
@@ -90,6 +90,10 @@ def blocked_pairs(entries: DataFrame, group: str, fields: Sequence[str],
     parts = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [group, "_p", "_q"]
     joined = left.repartition(parts, *keys).join(right.repartition(parts, *keys), keys)
+    # Within a block the filter keeps x < y; across blocks every pair occurs
+    # once in either orientation, so orient it by the keys.
+    forward = F.col("_kx") < F.col("_ky")
     return (joined
-            .where((F.col("_p") < F.col("_q")) | (F.col("_kx") < F.col("_ky")))
-            .select(group, "x", "y"))
+            .where((F.col("_p") < F.col("_q")) | forward)
+            .select(group, F.when(forward, F.col("x")).otherwise(F.col("y")).alias("x"),
+                    F.when(forward, F.col("y")).otherwise(F.col("x")).alias("y")))

@@ -368,7 +368,7 @@ bounds AS (SELECT min(rating) AS lo, max(rating) AS hi FROM col),
 estimates AS (
     SELECT user_id, item_id, least(greatest(sum(s * rating) / sum(s), min(lo)), min(hi)) AS estimate
     FROM contrib CROSS JOIN bounds
-    GROUP BY 1, 2 HAVING count(*) >= 2 AND sum(s) <> 0
+    GROUP BY 1, 2 HAVING count(*) >= 2 AND abs(sum(s)) > 1e-9
 )"""
 
 USER_PEARSON = f"WITH {_PEARSON} SELECT user_id, other_id, score, co_rated FROM pearson"
