@@ -57,17 +57,28 @@ def strictly_ascending_within(indices, size) -> Column:
     return in_range & ascending
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``body`` as a lambda variable.
+
+    Catalyst inlines column expressions into higher-order functions, so an
+    array-building expression referenced inside a per-element lambda would
+    be rebuilt for every element; a lambda variable is bound once.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def to_dense(size, indices, values) -> Column:
     """A dense ``array<double>`` of length ``size`` from sparse components."""
-    lookup = F.map_from_arrays(_col(indices), _col(values))
-    return F.transform(F.sequence(F.lit(0), _col(size) - 1),
-                       lambda i: F.coalesce(lookup[i], F.lit(0.0)))
+    return _let(F.struct(_col(indices).alias("i"), _col(values).alias("v")), lambda sv: F.transform(
+        F.sequence(F.lit(0), _col(size) - 1),
+        lambda k: F.coalesce(F.get(sv["v"], F.array_position(sv["i"], k).cast("int") - 1),
+                             F.lit(0.0))))
 
 
 def sparse_element(indices, values, index: int) -> Column:
     """Component ``index`` of a sparse vector; an absent entry is 0.0."""
-    lookup = F.map_from_arrays(_col(indices), _col(values))
-    return F.coalesce(lookup[F.lit(index)], F.lit(0.0))
+    pos = F.array_position(_col(indices), F.lit(index)).cast("int") - 1
+    return F.coalesce(F.get(_col(values), pos), F.lit(0.0))
 
 
 def dense_element(features, index: int) -> Column:
