@@ -4,7 +4,7 @@ The history table keeps one row per ``aid, pkg`` with the first and last
 install time and the number of install rows.  Merging is an upsert: the
 batch is reduced to the same shape, unioned with the current table, and
 re-aggregated per key, then keys whose last install is older than the
-retention cut-off are expired.  The table is a
+retention cut-off are expired.  The base is a
 :class:`~affinis.sources.versioned.VersionedTable`, so replaying a batch
 that was already merged changes nothing.
 """
@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pyspark.errors import AnalysisException
+
 from affinis.sources.versioned import VersionedTable
 
 KEY = ("aid", "pkg")
@@ -57,22 +59,72 @@ def upsert(history: DataFrame, batch: DataFrame, keep_since: dt.datetime | None)
     return merged
 
 
+def combine(history: DataFrame) -> DataFrame:
+    """Fold history-shaped rows with repeated keys into one row per key."""
+    return history.groupBy(*KEY).agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+        F.sum("installs").cast("long").alias("installs"))
+
+
 class InstallHistoryStore:
-    """The history as a versioned table under ``root``; each batch id merges once."""
+    """The history under ``root``: a versioned base plus per-epoch deltas.
+
+    Batch jobs :meth:`merge` a batch straight into a new base version (once
+    per batch id).  Streams :meth:`add_delta` per epoch, writing only that
+    epoch's keys (a replay rewrites the same folder), and :meth:`compact`
+    now and then folds the deltas into the base; readers combine the base
+    with the deltas not yet folded in.
+    """
+
+    COMPACTED = "compacted-through-"
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = VersionedTable(spark, root, HISTORY)
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.table = VersionedTable(spark, f"{self.root}/base", HISTORY)
+
+    def _compacted_through(self) -> int:
+        marks = [int(b[len(self.COMPACTED):]) for b in self.table.applied()
+                 if b.startswith(self.COMPACTED)]
+        return max(marks, default=-1)
+
+    def _deltas(self, after: int, through: int | None = None) -> DataFrame:
+        try:
+            deltas = self.spark.read.parquet(f"{self.root}/deltas")
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
+                return self.spark.createDataFrame([], HISTORY)
+            raise
+        keep = F.col("epoch") > after
+        if through is not None:
+            keep = keep & (F.col("epoch") <= through)
+        return deltas.where(keep).select(*HISTORY.fieldNames())
 
     def current(self, keep_since: dt.datetime | None = None) -> DataFrame:
         """The history, optionally without keys last seen before ``keep_since``."""
         cur = self.table.current()
+        pending = self._deltas(self._compacted_through())
+        cur = combine(cur.unionByName(pending))
         if keep_since is not None:
             cur = cur.where(F.col("last_ts") >= F.lit(keep_since).cast("timestamp_ntz"))
         return cur
 
     def merge(self, batch: DataFrame, batch_id: str, keep_since: dt.datetime | None = None) -> bool:
-        """Merge ``aid, pkg, ts`` rows once, expiring keys last seen before ``keep_since``.
+        """Merge ``aid, pkg, ts`` rows into the base once, expiring keys last seen before ``keep_since``.
 
         Returns False, changing nothing, for a batch id already merged.
         """
         return self.table.apply(batch_id, lambda cur: upsert(cur, batch, keep_since))
+
+    def add_delta(self, batch: DataFrame, epoch: int) -> None:
+        """Store the summary of one epoch's ``aid, pkg, ts`` rows as its delta."""
+        summarize_installs(batch).write.mode("overwrite").parquet(f"{self.root}/deltas/epoch={epoch}")
+
+    def compact(self, through: int) -> bool:
+        """Fold the deltas up to epoch ``through`` into a new base version."""
+        after = self._compacted_through()
+        if through <= after:
+            return False
+        folded = self._deltas(after, through)
+        return self.table.apply(f"{self.COMPACTED}{through}",
+                                lambda cur: combine(cur.unionByName(folded)))

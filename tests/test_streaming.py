@@ -99,3 +99,11 @@ def test_hourly_counts_never_exceed_batch_counts(spark, split_sources, tmp_path)
     exact = {(r.hour, r.pkgname): r["count"] for r in runs.groupBy("hour", "pkgname").count().collect()}
     for r in got.collect():
         assert 0 < r.runs <= exact[(r.hour, r.pkgname)]
+
+
+def test_install_merge_stream_with_compaction(spark, split_sources, tmp_path):
+    folder, sources = split_sources
+    root = str(tmp_path / "merge_compact")
+    got = streams.stream_install_history_merge(spark, folder, root=root, sources=sources,
+                                               max_files=1, compact_every=2)
+    assert rows_of(got) == rows_of(history.merge_install_history(spark, folder))
