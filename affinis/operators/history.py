@@ -17,9 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pyspark.errors import AnalysisException
-
-from affinis.sources.versioned import VersionedTable
+from affinis.sources.versioned import EpochDeltas
 
 KEY = ("aid", "pkg")
 HISTORY = T.StructType([
@@ -71,40 +69,17 @@ class InstallHistoryStore:
 
     Batch jobs :meth:`merge` a batch straight into a new base version (once
     per batch id).  Streams :meth:`add_delta` per epoch, writing only that
-    epoch's keys (a replay rewrites the same folder), and :meth:`compact`
-    now and then folds the deltas into the base; readers combine the base
-    with the deltas not yet folded in.
+    epoch's keys, and :meth:`compact` now and then folds the deltas into the
+    base; readers combine the base with the deltas not yet folded in.
     """
 
-    COMPACTED = "compacted-through-"
-
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.table = VersionedTable(spark, f"{self.root}/base", HISTORY)
-
-    def _compacted_through(self) -> int:
-        marks = [int(b[len(self.COMPACTED):]) for b in self.table.applied()
-                 if b.startswith(self.COMPACTED)]
-        return max(marks, default=-1)
-
-    def _deltas(self, after: int, through: int | None = None) -> DataFrame:
-        try:
-            deltas = self.spark.read.parquet(f"{self.root}/deltas")
-        except AnalysisException as err:
-            if err.getCondition() == "PATH_NOT_FOUND":
-                return self.spark.createDataFrame([], HISTORY)
-            raise
-        keep = F.col("epoch") > after
-        if through is not None:
-            keep = keep & (F.col("epoch") <= through)
-        return deltas.where(keep).select(*HISTORY.fieldNames())
+        self.store = EpochDeltas(spark, root, HISTORY, combine)
+        self.table = self.store.base
 
     def current(self, keep_since: dt.datetime | None = None) -> DataFrame:
         """The history, optionally without keys last seen before ``keep_since``."""
-        cur = self.table.current()
-        pending = self._deltas(self._compacted_through())
-        cur = combine(cur.unionByName(pending))
+        cur = self.store.current()
         if keep_since is not None:
             cur = cur.where(F.col("last_ts") >= F.lit(keep_since).cast("timestamp_ntz"))
         return cur
@@ -118,13 +93,8 @@ class InstallHistoryStore:
 
     def add_delta(self, batch: DataFrame, epoch: int) -> None:
         """Store the summary of one epoch's ``aid, pkg, ts`` rows as its delta."""
-        summarize_installs(batch).write.mode("overwrite").parquet(f"{self.root}/deltas/epoch={epoch}")
+        self.store.add(summarize_installs(batch), epoch)
 
     def compact(self, through: int) -> bool:
         """Fold the deltas up to epoch ``through`` into a new base version."""
-        after = self._compacted_through()
-        if through <= after:
-            return False
-        folded = self._deltas(after, through)
-        return self.table.apply(f"{self.COMPACTED}{through}",
-                                lambda cur: combine(cur.unionByName(folded)))
+        return self.store.compact(through)

@@ -59,17 +59,19 @@ def test_corun_rank_refresh_equals_batch_after_restart(spark, split_sources, tmp
     stage = staged(sources, tmp_path, "app_runs", 1)
     root = str(tmp_path / "rank")
     src = dict(sources, app_runs=str(stage))
-    streams.stream_corun_rank_refresh(spark, folder, root=root, sources=src, max_files=1)
+    streams.stream_corun_rank_refresh(spark, folder, root=root, sources=src, max_files=1,
+                                      compact_every=2)
     for f in sorted(os.listdir(sources["app_runs"]))[1:]:
         os.link(os.path.join(sources["app_runs"], f), stage / f)
-    got = streams.stream_corun_rank_refresh(spark, folder, root=root, sources=src, max_files=1)
+    got = streams.stream_corun_rank_refresh(spark, folder, root=root, sources=src, max_files=1,
+                                            compact_every=2)
     assert rows_of(got) == rows_of(apps.game_ranking(spark, folder))
 
 
 def test_popularity_stream_handles_devices_crossing_the_cap(spark, split_sources, tmp_path):
     folder, sources = split_sources
     got = streams.stream_game_app_popularity(spark, folder, root=str(tmp_path / "pop"),
-                                             sources=sources, max_files=1)
+                                             sources=sources, max_files=1, compact_every=2)
     assert rows_of(got) == rows_of(apps.game_app_popularity(spark, folder))
 
 
