@@ -30,6 +30,16 @@ def is_libsvm_record(line) -> Column:
     return (F.length(trimmed) > 0) & ~trimmed.startswith("#")
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``body`` as a lambda variable.
+
+    Catalyst inlines column expressions into higher-order functions, so an
+    array-building expression referenced inside a per-element lambda would
+    be rebuilt for every element; a lambda variable is bound once.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def libsvm_label(tokens) -> Column:
     return F.get(_col(tokens), 0).cast("double")
 
@@ -51,20 +61,10 @@ def libsvm_values(pairs) -> Column:
 
 def strictly_ascending_within(indices, size) -> Column:
     """True when indices are strictly ascending and lie in ``[0, size)``."""
-    idx = _col(indices)
-    in_range = F.forall(idx, lambda i: (i >= 0) & (i < _col(size)))
-    ascending = idx == F.array_sort(F.array_distinct(idx))
-    return in_range & ascending
-
-
-def _let(value: Column, body) -> Column:
-    """Evaluate ``value`` once per row and pass it to ``body`` as a lambda variable.
-
-    Catalyst inlines column expressions into higher-order functions, so an
-    array-building expression referenced inside a per-element lambda would
-    be rebuilt for every element; a lambda variable is bound once.
-    """
-    return F.get(F.transform(F.array(value), body), 0)
+    def check(idx: Column) -> Column:
+        in_range = F.forall(idx, lambda i: (i >= 0) & (i < _col(size)))
+        return in_range & (idx == F.array_sort(F.array_distinct(idx)))
+    return _let(_col(indices), check)
 
 
 def to_dense(size, indices, values) -> Column:
