@@ -201,3 +201,18 @@ def game_category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("runs"),
         F.count(F.when(kept, F.lit(1))).cast("long").alias("kept"),
         F.count(F.when(~kept, F.lit(1))).cast("long").alias("missed"))
+
+
+def game_app_corun_rank_by_catalog_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The game ranking with game rows chosen by the catalog's category, not the logged one.
+
+    Rows whose app the catalog files under a ``game_`` category count as
+    game rows whatever category was logged; apps missing from the catalog
+    drop out.  The catalog is a fixed dimension, so it is broadcast.
+    """
+    games = (load(spark, data_dir, "app_catalog").where(F.col("gp").rlike(GAME_PATTERN))
+             .select("pkgname"))
+    runs = app_runs(spark, data_dir).join(F.broadcast(games), "pkgname", "left_semi")
+    log = runs.select(F.col("aid").alias("user_id"), F.col("pkgname").alias("item_id"),
+                      day_of_epoch_seconds("uptime").alias("t"))
+    return sim.cooccurrence_rank(log, above=ACTIVE_ABOVE, below=ACTIVE_BELOW, cap=POPULARITY_CAP)

@@ -455,6 +455,10 @@ SELECT item_id, count(*) AS neighbors, max(score) AS best_score,
        max(CASE WHEN rn = 20 THEN score END) AS kth_score
 FROM ranking GROUP BY item_id"""
 
+GAME_APP_CORUN_RANK_BY_CATALOG_CATEGORY = ranked_sql(cooccurrence_sql(
+    "SELECT aid AS u, pkgname AS i, CAST(floor(uptime / 86400.0) AS BIGINT) AS t FROM app_runs "
+    "WHERE pkgname IN (SELECT pkgname FROM app_catalog WHERE regexp_matches(gp, '^game_'))"))
+
 GAME_CATEGORY_COVERAGE = """
 SELECT r.pkgname, c.gp AS catalog_gp, count(*) AS runs,
        count(*) FILTER (WHERE coalesce(regexp_matches(r.gp, '^game_'), false)) AS kept,
@@ -532,5 +536,6 @@ BY_QUERY = {
     "stream_corun_rank_refresh": GAME_APP_CORUN_RANK,
     "game_app_neighbor_coverage": GAME_APP_NEIGHBOR_COVERAGE,
     "game_category_coverage": GAME_CATEGORY_COVERAGE,
+    "game_app_corun_rank_by_catalog_category": GAME_APP_CORUN_RANK_BY_CATALOG_CATEGORY,
     "offer_daily_funnel": OFFER_DAILY_FUNNEL,
 }
