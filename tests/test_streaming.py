@@ -50,7 +50,7 @@ def test_ingest_resumes_without_loss_or_repeats(spark, split_sources, tmp_path):
         os.link(os.path.join(sources["app_runs"], f), stage / f)
     got = streams.stream_app_runs_ingest(spark, folder, root=root, sources=src, max_files=1)
     runs = apps.app_runs(spark, folder)
-    want = runs.where(streams.is_complete_run(runs))
+    want = runs.where(streams.complete_run())
     assert rows_of(got) == rows_of(want)
 
 
