@@ -47,7 +47,8 @@ def brute_force(rows, above, below, cap):
     return sorted(ranked)
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=12, deadline=None, derandomize=True,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=rows_strategy, bounded=st.booleans())
 def test_ranking_matches_brute_force(spark, rows, bounded):
     log = spark.createDataFrame(rows, SCHEMA)
