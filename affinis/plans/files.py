@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from affinis.plans.apps import app_runs, game_ranking
 from affinis.sources import schemas, storage
-from affinis.sources.tables import read_orc, write_csv, write_orc
+from affinis.sources.tables import read_orc, register_table, write_csv, write_orc
 
 RUN_COLUMNS = schemas.APP_RUNS.fieldNames()
 
@@ -50,7 +50,8 @@ def load_app_runs_partitions(spark: SparkSession, data_dir: str, output: str | N
     """Load every day of the run log into a dt-partitioned table, then reload the last day.
 
     The reload shows that a rerun replaces the day: the table still holds
-    exactly the rows of the run log.
+    exactly the rows of the run log.  Without ``output`` the folder is also
+    registered as the catalog table ``app_runs_by_day``.
     """
     path = output or storage.fresh_path(spark, "app_runs_by_day")
     runs = app_runs(spark, data_dir)
@@ -58,4 +59,6 @@ def load_app_runs_partitions(spark: SparkSession, data_dir: str, output: str | N
     last_day = runs.agg(F.max("dt")).first()[0]
     if last_day is not None:
         write_run_days(runs.where(F.col("dt") == last_day), path)
+    if output is None:
+        register_table(spark, "app_runs_by_day", path, partition_by=["dt"], schema=schemas.APP_RUNS)
     return read_run_days(spark, path)

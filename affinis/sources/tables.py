@@ -95,11 +95,34 @@ def save_table(df: DataFrame, name: str, path: str, fmt: str = "parquet",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+    schema = None
+    if partition_by:
+        parts = list(partition_by)
+        fields = [f for f in df.schema.fields if f.name not in parts]
+        fields += [df.schema[c] for c in parts]
+        schema = T.StructType(fields)
+    return register_table(spark, name, path, fmt, partition_by, schema)
+
+
+def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
+                   partition_by: Iterable[str] | None = None,
+                   schema: T.StructType | None = None) -> DataFrame:
+    """Make the files at ``path`` the catalog table ``name`` (created once, refreshed after).
+
+    With ``schema`` the table keeps the declared column types, partition
+    columns (which must come last) included, instead of types inferred from
+    folder names; partitions present on storage are then discovered.
+    """
+    parts = list(partition_by or [])
     if spark.catalog.tableExists(name):
         spark.catalog.refreshTable(name)
+    elif schema is not None:
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        by = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in parts)})" if parts else ""
+        spark.sql(f"CREATE TABLE `{name}` ({cols}) USING {fmt}{by} LOCATION '{path}'")
     else:
         spark.catalog.createTable(name, path=path, source=fmt)
-    if partition_by:
+    if parts:
         spark.catalog.recoverPartitions(name)
     return spark.table(name)
 

@@ -54,3 +54,12 @@ def test_coaction_ranking_is_stored_as_orc(spark, folder, scratch):
     files = [f for f in os.listdir(path) if f.startswith("part-")]
     assert files and all(f.endswith(".orc") for f in files)
     assert spark.read.orc(path).count() == items.item_coaction_rank(spark, folder, output=path).count()
+
+
+def test_day_partitioned_table_is_registered(spark, folder):
+    from affinis.plans import files
+
+    out = rows_of(files.load_app_runs_partitions(spark, folder))
+    table = spark.table("app_runs_by_day")
+    assert rows_of(table.select(*schemas.APP_RUNS.fieldNames())) == out
+    assert "dt" in [c.name for c in spark.catalog.listColumns("app_runs_by_day") if c.isPartition]

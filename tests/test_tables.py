@@ -110,3 +110,10 @@ def test_saved_table_is_replaced_on_rerun(spark, scratch):
     tables.save_table(spark.range(3), "affinis_test_table", path)
     back = tables.save_table(spark.range(5), "affinis_test_table", path)
     assert back.count() == 5
+
+
+def test_saved_partitioned_table_keeps_types(spark, scratch):
+    df = spark.createDataFrame([("2024-03-01", 1), ("2024-03-02", 2)], "dt string, n int")
+    back = tables.save_table(df, "affinis_test_days", os.path.join(scratch, "days_tbl"), partition_by=["dt"])
+    assert dict((f.name, f.dataType.simpleString()) for f in back.schema.fields) == {"n": "int", "dt": "string"}
+    assert sorted(tuple(r) for r in back.select("dt", "n").collect()) == [("2024-03-01", 1), ("2024-03-02", 2)]
