@@ -52,3 +52,19 @@ def test_item_mean_rmse_matches_direct_formula(spark):
     df = spark.createDataFrame(rows, "user_id int, item_id int, rating double")
     got = ev.item_mean_rmse(df).first()
     assert got.n == 5 and abs(got.rmse - (2 / 5) ** 0.5) < 1e-12
+
+
+def test_read_ratings_from_text_files(spark, scratch):
+    import os
+
+    path = os.path.join(scratch, "ratings_txt")
+    os.makedirs(path)
+    with open(os.path.join(path, "part-0.txt"), "w") as fh:
+        fh.write("1,101,5\n2,102,3.5\n")
+    got = sorted(tuple(r) for r in parse.read_ratings(spark, path).collect())
+    assert got == [(1, 101, 5.0), (2, 102, 3.5)]
+    with open(os.path.join(path, "part-1.txt"), "w") as fh:
+        fh.write("1,2,\n")
+    with pytest.raises(PySparkException):
+        parse.read_ratings(spark, path).count()
+    assert parse.read_ratings(spark, path, strict=False).count() == 2
