@@ -63,3 +63,15 @@ def test_day_partitioned_table_is_registered(spark, folder):
     table = spark.table("app_runs_by_day")
     assert rows_of(table.select(*schemas.APP_RUNS.fieldNames())) == out
     assert "dt" in [c.name for c in spark.catalog.listColumns("app_runs_by_day") if c.isPartition]
+
+
+def test_csv_export_single_file_only_when_asked(spark, folder, scratch):
+    from affinis.plans import files
+
+    one = os.path.join(scratch, "one")
+    got = files.export_corun_rank_csv(spark, folder, output=one, single_file=True)
+    assert len([f for f in os.listdir(one) if f.startswith("part-")]) == 1
+    assert rows_of(got) == rows_of(apps.game_ranking(spark, folder))
+    with open(os.path.join(one, [f for f in os.listdir(one) if f.startswith("part-")][0])) as fh:
+        first = fh.readline().rstrip("\n").split(",")
+    assert len(first) == 4 and first[0] != "item_id"
