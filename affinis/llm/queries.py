@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinis.llm import (block_naming, chunked_bpe, divergence_rules, dominance_packing, language_mixture,
-                         simhash_dedup, uniform_sharding, warc_archive)
+from affinis.llm import (block_naming, chunked_bpe, divergence_rules, dominance_packing, fuzzy_lines,
+                         language_mixture, simhash_dedup, uniform_sharding, warc_archive)
 from affinis.sources.storage import fresh_path
 from affinis.sources.tables import load
 
@@ -76,6 +76,11 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return block_naming.find_copies(load(spark, data_dir, "documents"))
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of every document that repeat a line elsewhere, exactly or nearly."""
+    return fuzzy_lines.repeated_lines(load(spark, data_dir, "documents"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in the training sequences."""
     return dominance_packing.pack_documents(load(spark, data_dir, "documents"), tokenizer(WORD_VOCABULARY))
