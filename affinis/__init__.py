@@ -6,7 +6,7 @@ The package is organised by layer:
                  shared storage locations and table stores;
 * ``functions``  column expressions (decay, weights, scores, vectors);
 * ``operators``  DataFrame-in, DataFrame-out building blocks
-                 (co-occurrence similarity, ranking, audiences, funnels,
+                 (co-occurrence affinity, ranking, audiences, funnels,
                  user neighbourhoods, factorization, summaries);
 * ``plans``      end-to-end jobs that read the raw tables from a folder and
                  return (and where asked, store) their result;

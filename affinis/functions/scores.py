@@ -1,4 +1,4 @@
-"""Scalar column expressions of the co-occurrence similarity score.
+"""Scalar column expressions of the co-occurrence affinity score.
 
 For a user basket of ``m`` rows, an unordered pair of rows at times ``t1``
 and ``t2`` contributes ``activity_weight(m) * time_decay(t1, t2)`` to the

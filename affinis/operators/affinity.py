@@ -1,4 +1,4 @@
-"""Item-to-item similarity from time-decayed co-occurrence.
+"""Item-to-item affinity from time-decayed co-occurrence.
 
 The input is an interaction log with columns ``user_id, item_id, t`` (an
 integer time, days in every job here), already reduced to the rows the job
@@ -66,7 +66,7 @@ def keep_active_users(log: DataFrame, above: int = 1, below: int = 50) -> DataFr
 def drop_heavy_users(log: DataFrame, cap: int = 50) -> DataFrame:
     """Remove rows of users with more than ``cap`` rows; rows of the null user stay."""
     heavy = user_activity(log).where(F.col("n") > cap).select("user_id")
-    return log.join(heavy, log["user_id"].eqNullSafe(heavy["user_id"]), "left_anti")
+    return log.join(heavy, log["user_id"] == heavy["user_id"], "left_anti")
 
 
 def user_baskets(log: DataFrame) -> DataFrame:
@@ -278,16 +278,16 @@ def cooccurrence_pairs(log: DataFrame | None = None, *, entries: DataFrame | Non
 
 def cooccurrence_rank(log: DataFrame | None = None, *, by: str = "source",
                       top_k: int | None = None, **options) -> DataFrame:
-    """The ranked, symmetric similarity table ``item_id, neighbor_id, score, rn``."""
+    """The ranked, symmetric affinity table ``item_id, neighbor_id, score, rn``."""
     edges = symmetrize(cooccurrence_pairs(log, **options))
     if by == "source":
         return rank_by_source(edges, top_k)
     return rank_by_target(edges, top_k)
 
 
-def category_similarity(log: DataFrame, pattern: str = "^game_", cap: int = 50,
+def category_affinity(log: DataFrame, pattern: str = "^game_", cap: int = 50,
                         top_k: int | None = None, same_item_pairs: bool = True) -> DataFrame:
-    """Similarity within a category: rows whose ``category`` matches ``pattern``.
+    """Affinity within a category: rows whose ``category`` matches ``pattern``.
 
     Users with ``1 < n < cap`` rows in the category form baskets; users above
     ``cap`` are left out of popularity.  Ranked within the first item.
@@ -298,9 +298,9 @@ def category_similarity(log: DataFrame, pattern: str = "^game_", cap: int = 50,
                              same_item_pairs=same_item_pairs)
 
 
-def item_similarity(log: DataFrame, flag: str | None = None, top_k: int | None = None,
+def item_affinity(log: DataFrame, flag: str | None = None, top_k: int | None = None,
                     same_item_pairs: bool = True) -> DataFrame:
-    """Similarity over flagged rows with no activity bounds, ranked within the second item.
+    """Affinity over flagged rows with no activity bounds, ranked within the second item.
 
     Popularity counts every row of ``log``, whatever its flag.  ``log`` has
     ``user_id, item_id, t`` and, when ``flag`` is given, that boolean column.
@@ -334,13 +334,18 @@ def recommend_similar(installs: DataFrame, ranked: DataFrame, neighbors: int = 2
             .select("aid", "rn", F.col("candidate").alias("pkg"), "score"))
 
 
+# Repeats of one pair that a task writes from one row.
+COPIES = 10_000
+
+
 def ordered_pairs_with_gap(events: DataFrame, block_size: int = pair_ops.DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Every ordered pair of a user's rows with different items, and the day gap.
 
     ``events`` holds ``user_id, item_id, day`` (a date), all non-null.
     Identical rows are collapsed into entries first; a pair of entries with
     multiplicities ``c1`` and ``c2`` stands for ``c1 * c2`` output rows in
-    each direction, which are generated last.
+    each direction, which are generated last: first in runs of at most
+    ``COPIES`` rows, which are dealt out over all tasks, and then one by one.
     """
     entries = events.groupBy("user_id", "item_id", "day").agg(F.count(F.lit(1)).alias("c"))
     sizes = entries.groupBy("user_id").agg(F.count(F.lit(1)).alias("_entries"))
@@ -351,9 +356,14 @@ def ordered_pairs_with_gap(events: DataFrame, block_size: int = pair_ops.DEFAULT
     both = pairs.select("user_id", F.inline(F.array(
         F.struct(F.col("x").alias("a"), F.col("y").alias("b")),
         F.struct(F.col("y").alias("a"), F.col("x").alias("b")))))
-    return both.select(
+    copies = F.col("a.c") * F.col("b.c")
+    runs = both.select("user_id", "a", "b", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1, F.lit(COPIES)))
+                       .alias("_from"))
+    spread = runs.repartition(pair_ops.shuffle_partitions(events.sparkSession))
+    here = F.least(copies - F.col("_from"), F.lit(COPIES)).cast("int")
+    return spread.select(
         "user_id", F.col("a.item_id").alias("item1"), F.col("b.item_id").alias("item2"),
         F.col("a.day").alias("day1"), F.col("b.day").alias("day2"),
         click_day_gap("a.day", "b.day").alias("gap"),
-        F.explode(F.array_repeat(F.lit(0), (F.col("a.c") * F.col("b.c")).cast("int"))).alias("_copy"),
+        F.explode(F.array_repeat(F.lit(0), here)).alias("_copy"),
     ).drop("_copy")

@@ -32,7 +32,7 @@ from affinis.sources.storage import materialize
 DEFAULT_BLOCK_SIZE = 512
 
 
-def _shuffle_partitions(spark) -> int:
+def shuffle_partitions(spark) -> int:
     setting = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         return int(setting)
@@ -95,7 +95,7 @@ def blocked_pairs(entries: DataFrame, group: str, fields: Sequence[str],
     # block_size ** 2 rows), so adaptive coalescing by input size would pack
     # many block pairs into one task.  An explicit partition count is never
     # coalesced: block pairs stay spread over the session's shuffle partitions.
-    parts = _shuffle_partitions(entries.sparkSession)
+    parts = shuffle_partitions(entries.sparkSession)
     keys = [group, "_p", "_q"]
     joined = left.repartition(parts, *keys).join(right.repartition(parts, *keys), keys)
     # Within a block the filter keeps x < y; across blocks every pair occurs

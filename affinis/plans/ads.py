@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from affinis.functions.scores import day_of_timestamp
 from affinis.operators import audience as aud
-from affinis.operators import similarity as sim
+from affinis.operators import affinity as sim
 from affinis.plans.apps import ACTIVE_ABOVE, ACTIVE_BELOW, AUDIENCE_NEIGHBORS, POPULARITY_CAP, game_ranking
 from affinis.sources import storage
 from affinis.sources.tables import load, save_table
@@ -61,7 +61,7 @@ def audience_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the nested look-alike tiers and store each as its own catalog table.
 
     The per-device best rank is materialized once, so the tier tables are
-    cheap filters of it rather than four runs of the similarity job.
+    cheap filters of it rather than four runs of the affinity job.
     """
     best = storage.materialize(audience_best_rank(spark, data_dir))
     parts = []
@@ -139,7 +139,7 @@ def similar_app_recommendations(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def app_coinstall_rank(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Co-install similarity over the install history, stored for the audience jobs."""
+    """Co-install affinity over the install history, stored for the audience jobs."""
     log = _history(spark, data_dir).select(
         F.col("aid").alias("user_id"), F.col("pkg").alias("item_id"),
         day_of_timestamp("install_ts").alias("t"))
@@ -160,7 +160,7 @@ def co_click_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def co_click_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Co-click similarity of ad packages, clicks dated by day, no activity bounds."""
+    """Co-click affinity of ad packages, clicks dated by day, no activity bounds."""
     clicks = load(spark, data_dir, "ad_click")
     log = clicks.select(F.col("aid").alias("user_id"), F.col("pkg").alias("item_id"),
                         day_of_timestamp("ts").alias("t"))

@@ -1,4 +1,4 @@
-"""Jobs over the app run log: game-app co-run similarity and run-log reports."""
+"""Jobs over the app run log: game-app co-run affinity and run-log reports."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinis.functions.scores import day_of_epoch_seconds
-from affinis.operators import similarity as sim
+from affinis.operators import affinity as sim
 from affinis.operators import summaries
 from affinis.operators.dictionary import count_items, encode_edges, item_dictionary
 from affinis.sources import schemas, storage
@@ -47,7 +47,7 @@ def game_pairs(spark: SparkSession, data_dir: str, same_item_pairs: bool = True)
 
 
 def game_ranking(spark: SparkSession, data_dir: str, top_k: int | None = None) -> DataFrame:
-    """The game-app similarity ranking as a lazy plan (not stored)."""
+    """The game-app affinity ranking as a lazy plan (not stored)."""
     return sim.rank_by_source(sim.symmetrize(game_pairs(spark, data_dir)), top_k)
 
 
@@ -187,20 +187,20 @@ def game_app_neighbor_coverage(spark: SparkSession, data_dir: str,
 def game_category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per catalog game app: run rows, rows the logged-category filter keeps, and rows it misses.
 
-    The similarity jobs select game rows by the category as logged, which is
+    The affinity jobs select game rows by the category as logged, which is
     sometimes re-cased, padded, a variant or null; this report measures how
-    many runs of catalog games that filter leaves out.  The catalog is a
-    fixed dimension, so it is broadcast.
+    many runs of catalog games that filter leaves out.  Games without runs
+    count zero.
     """
     catalog = (load(spark, data_dir, "app_catalog").where(F.col("gp").rlike(GAME_PATTERN))
                .select("pkgname", F.col("gp").alias("catalog_gp")))
     runs = app_runs(spark, data_dir).where(F.col("pkgname").isNotNull())
-    joined = runs.join(F.broadcast(catalog), "pkgname")
     kept = F.coalesce(F.col("gp").rlike(GAME_PATTERN), F.lit(False))
-    return joined.groupBy("pkgname", "catalog_gp").agg(
+    counts = runs.groupBy("pkgname").agg(
         F.count(F.lit(1)).cast("long").alias("runs"),
         F.count(F.when(kept, F.lit(1))).cast("long").alias("kept"),
         F.count(F.when(~kept, F.lit(1))).cast("long").alias("missed"))
+    return catalog.join(counts, "pkgname", "left").na.fill(0, ["runs", "kept", "missed"])
 
 
 def game_app_corun_rank_by_catalog_category(spark: SparkSession, data_dir: str) -> DataFrame:

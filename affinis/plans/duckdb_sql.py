@@ -460,10 +460,10 @@ GAME_APP_CORUN_RANK_BY_CATALOG_CATEGORY = ranked_sql(cooccurrence_sql(
     "WHERE pkgname IN (SELECT pkgname FROM app_catalog WHERE regexp_matches(gp, '^game_'))"))
 
 GAME_CATEGORY_COVERAGE = """
-SELECT r.pkgname, c.gp AS catalog_gp, count(*) AS runs,
-       count(*) FILTER (WHERE coalesce(regexp_matches(r.gp, '^game_'), false)) AS kept,
-       count(*) FILTER (WHERE NOT coalesce(regexp_matches(r.gp, '^game_'), false)) AS missed
-FROM app_runs r JOIN app_catalog c ON c.pkgname = r.pkgname
+SELECT c.pkgname, c.gp AS catalog_gp, count(r.pkgname) AS runs,
+       count(r.pkgname) FILTER (WHERE coalesce(regexp_matches(r.gp, '^game_'), false)) AS kept,
+       count(r.pkgname) FILTER (WHERE NOT coalesce(regexp_matches(r.gp, '^game_'), false)) AS missed
+FROM app_catalog c LEFT JOIN app_runs r ON c.pkgname = r.pkgname
 WHERE regexp_matches(c.gp, '^game_')
 GROUP BY 1, 2"""
 

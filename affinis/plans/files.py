@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from affinis.plans.apps import app_runs, game_ranking
 from affinis.sources import schemas, storage
@@ -47,18 +46,15 @@ def read_run_days(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_app_runs_partitions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load every day of the run log into a dt-partitioned table, then reload the last day.
+    """Load every day of the run log into a dt-partitioned table.
 
-    The reload shows that a rerun replaces the day: the table still holds
-    exactly the rows of the run log.  Without ``output`` the folder is also
-    registered as the catalog table ``app_runs_by_day``.
+    Loading a day again into the same ``output`` replaces that day and leaves
+    the others.  Without ``output`` a new folder is written, which the
+    catalog table ``app_runs_by_day`` then names.
     """
     path = output or storage.fresh_path(spark, "app_runs_by_day")
     runs = app_runs(spark, data_dir)
     write_run_days(runs, path)
-    last_day = runs.agg(F.max("dt")).first()[0]
-    if last_day is not None:
-        write_run_days(runs.where(F.col("dt") == last_day), path)
     if output is None:
         register_table(spark, "app_runs_by_day", path, partition_by=["dt"], schema=schemas.APP_RUNS)
     return read_run_days(spark, path)

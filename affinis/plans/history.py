@@ -20,7 +20,8 @@ def merge_install_history(spark: SparkSession, data_dir: str, root: str | None =
 
     The history is seeded from ``install_history`` as it stands and the
     ``ad_install`` batch is merged into it, expiring keys whose last install
-    is before ``keep_since``; merging that batch a second time is a no-op.
+    is before ``keep_since``.  Runs with the same ``root`` roll one history
+    forward, and a batch that it has merged already changes nothing.
     Rows without device, app or time are stored aside, not merged.
     """
     store = hist.InstallHistoryStore(spark, root or storage.fresh_path(spark, "install_history"))
@@ -32,5 +33,4 @@ def merge_install_history(spark: SparkSession, data_dir: str, root: str | None =
     store.merge(hist.complete_installs(history, "install_ts"), f"install_history:{data_dir}")
     batch = hist.complete_installs(installs, "ts")
     store.merge(batch, f"ad_install:{data_dir}", keep_since)
-    store.merge(batch, f"ad_install:{data_dir}", keep_since)
     return store.current()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinis.functions.scores import integer_text
-from affinis.operators import similarity as sim
+from affinis.operators import affinity as sim
 from affinis.sources import schemas, storage
 from affinis.sources.tables import load, read_orc, write_orc
 
@@ -30,7 +30,7 @@ def action_log(log: DataFrame) -> DataFrame:
 
 
 def item_coaction_rank(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Co-action similarity of goods, ranked within the second item, stored as ORC.
+    """Co-action affinity of goods, ranked within the second item, stored as ORC.
 
     Baskets have no activity bounds, so they are expanded by the blocked
     self-join; popularity counts every row of the log, any flag or user.

@@ -24,12 +24,16 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_affinis"
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if not sc.master.startswith("local") and (root.startswith("file:") or "://" not in root):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share; "
+                         f"{root} may be a different one on each machine")
+    return root + "/_affinis"
 
 
 def output_path(spark: SparkSession, name: str) -> str:
-    """Stable output folder of a job; rewriting it replaces earlier output."""
-    return f"{shared_root(spark)}/affinis/outputs/{name}"
+    """A new output folder of a job, so that no run changes what an earlier one returned."""
+    return f"{shared_root(spark)}/affinis/outputs/{name}/{uuid.uuid4().hex}"
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
@@ -37,18 +41,16 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/affinis/runs/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, name: str = "work") -> DataFrame:
-    """Cut the lineage of ``df`` by writing it as a Parquet work table and reading it back.
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` by a checkpoint in the shared folder.
 
-    The table lies in the shared folder, so a lost executor costs a re-read
-    of files instead of a recomputation of the whole plan, every consumer
-    reads one copy (filters pushed into one branch cannot make branches
-    diverge and rescan the source), and non-deterministic steps (sampled
-    range bounds, for instance) are fixed once.  Parquet keeps the copy
-    columnar and compressed, far smaller than row-serialized checkpoint
-    blocks.
+    A lost executor then costs a re-read of files instead of a recomputation
+    of the whole plan, every consumer reads one copy, and non-deterministic
+    steps (sampled range bounds, for instance) are fixed once.  Spark removes
+    the files once nothing refers to them any more, if
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
     """
-    spark = df.sparkSession
-    path = fresh_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_root(df.sparkSession))
+    return df.checkpoint()

@@ -8,14 +8,19 @@ committed partial output; a rerun in overwrite mode replaces it).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from affinis.sources import schemas
 
 
+NUMBER_TYPES = ("int", "bigint", "double")
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -44,18 +49,32 @@ def write_orc(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def read_delimited(spark: SparkSession, path: str, sep: str = "\t",
                    schema: T.StructType | None = None) -> DataFrame:
-    """Scan headerless delimited text, inferring column types unless given."""
+    """Scan headerless delimited text, inferring columns and their types unless given.
+
+    There are as many columns as the longest line has fields, and shorter lines
+    are filled with nulls.  A column gets the first of the types int, bigint and
+    double that holds all its values, and is text otherwise.
+    """
     reader = spark.read.option("sep", sep).option("header", "false")
     if schema is not None:
         return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", "true").csv(path)
+    fields = F.size(F.split("value", F.lit(re.escape(sep)), -1))
+    width = spark.read.text(path).agg(F.max(fields)).first()[0] or 1
+    names = [f"_c{i}" for i in range(width)]
+    texts = reader.schema(", ".join(f"{c} string" for c in names)).csv(path)
+    fits = texts.agg(*[
+        F.coalesce(F.every(F.col(c).isNull() | F.col(c).try_cast(kind).isNotNull()), F.lit(True)).alias(f"{c} {kind}")
+        for c in names for kind in NUMBER_TYPES]).first()
+    found = {c: next((k for k in NUMBER_TYPES if fits[f"{c} {k}"]), "string") for c in names}
+    return texts.select([F.col(c).cast(found[c]).alias(c) for c in names])
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False,
               mode: str = "overwrite", sep: str = ",") -> None:
-    """Write headerless CSV; funnel to one file only when asked."""
+    """Write headerless CSV, values with their outer spaces; funnel to one file only when asked."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).option("header", "false").option("sep", sep).csv(path)
+    out.write.mode(mode).option("header", "false").option("sep", sep).option(
+        "ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
 
 
 def write_text_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -63,11 +82,6 @@ def write_text_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).text(path)
 
 
-def from_rows(spark: SparkSession, rows: Iterable, schema: T.StructType | str) -> DataFrame:
-    """Build a table from local rows with an explicit schema."""
-    return spark.createDataFrame(list(rows), schema)
-
-
 def number_range(spark: SparkSession, start: int = 5, end: int = 100, step: int = 5,
                  num_partitions: int | None = None) -> DataFrame:
     """The half-open sequence ``start, start + step, ... < end`` as column ``id``."""
@@ -85,10 +99,9 @@ def save_table(df: DataFrame, name: str, path: str, fmt: str = "parquet",
                partition_by: Iterable[str] | None = None) -> DataFrame:
     """Store ``df`` as the catalog table ``name`` backed by files at ``path``.
 
-    The files are written in overwrite mode and the table is registered as
-    an external table over them, so rerunning the job (in this or a later
-    session) replaces the table's contents instead of failing on an
-    existing location.  Returns the table read back.
+    The files are written first, and then the table is pointed at them, so
+    readers of the table never meet a half-written one.  Returns the rows of
+    ``path``, which a later run changes only if it is given the same path.
     """
     spark = df.sparkSession
     writer = df.write.mode("overwrite").format(fmt)
@@ -101,22 +114,23 @@ def save_table(df: DataFrame, name: str, path: str, fmt: str = "parquet",
         fields = [f for f in df.schema.fields if f.name not in parts]
         fields += [df.schema[c] for c in parts]
         schema = T.StructType(fields)
-    return register_table(spark, name, path, fmt, partition_by, schema)
+    register_table(spark, name, path, fmt, partition_by, schema)
+    return spark.read.schema(schema or df.schema).format(fmt).load(path)
 
 
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
                    partition_by: Iterable[str] | None = None,
                    schema: T.StructType | None = None) -> DataFrame:
-    """Make the files at ``path`` the catalog table ``name`` (created once, refreshed after).
+    """Make the files at ``path`` the catalog table ``name``, in place of what it named before.
 
     With ``schema`` the table keeps the declared column types, partition
     columns (which must come last) included, instead of types inferred from
     folder names; partitions present on storage are then discovered.
     """
     parts = list(partition_by or [])
-    if spark.catalog.tableExists(name):
-        spark.catalog.refreshTable(name)
-    elif schema is not None:
+    # The table is external: dropping it leaves the earlier run's files to its readers.
+    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    if schema is not None:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         by = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in parts)})" if parts else ""
         spark.sql(f"CREATE TABLE `{name}` ({cols}) USING {fmt}{by} LOCATION '{path}'")

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from affinis.operators import similarity as sim
+from affinis.operators import affinity as sim
 from tests.helpers import rows_of
 
 # The edge-case interaction log: one category throughout, cap of 4.
@@ -108,18 +108,18 @@ def test_similar_recommendations_exclude_owned(spark, log):
     assert recs == {("d1", "C"), ("d2", "A"), ("d2", "B")}
 
 
-def test_category_similarity_filters_by_case_sensitive_pattern(spark):
+def test_category_affinity_filters_by_case_sensitive_pattern(spark):
     rows = [(u, i, t, "game_x") for u, i, t in BASKETS] + [("u1", "Z", 0, "Game_x"), ("u1", "Y", 0, None)]
     log = spark.createDataFrame(rows, SCHEMA + ", category string")
-    ranked = sim.category_similarity(log, "^game_", cap=4)
+    ranked = sim.category_affinity(log, "^game_", cap=4)
     assert rows_of(ranked) == rows_of(sim.cooccurrence_rank(
         spark.createDataFrame(BASKETS, SCHEMA), above=1, below=4, cap=4))
 
 
-def test_item_similarity_counts_popularity_over_unflagged_rows(spark):
+def test_item_affinity_counts_popularity_over_unflagged_rows(spark):
     rows = [("a", "x", 0, True), ("a", "y", 1, True), ("b", "x", 0, False), ("b", "y", 0, None)]
     log = spark.createDataFrame(rows, SCHEMA + ", ok boolean")
-    got = {(r.item_id, r.neighbor_id): (r.score, r.rn) for r in sim.item_similarity(log, "ok").collect()}
+    got = {(r.item_id, r.neighbor_id): (r.score, r.rn) for r in sim.item_affinity(log, "ok").collect()}
     # w = 1 / log10(3) / 2; N(x) = N(y) = 2.
     import math
     score = round(math.log10(1 / math.log10(3) / 2 / 2), 6)

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from affinis.operators import similarity as sim
+from affinis.operators import affinity as sim
 
 SCHEMA = "user_id string, item_id string, t long"
 

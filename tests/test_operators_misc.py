@@ -2,7 +2,7 @@ from pyspark.ml.linalg import SparseVector, Vectors
 
 from affinis.functions import vectors as V
 from affinis.operators import evaluation as ev
-from affinis.operators import similarity as sim
+from affinis.operators import affinity as sim
 from affinis.operators import summaries
 from affinis.sources import tables
 
@@ -18,6 +18,14 @@ def test_activity_bounds(spark):
     kept = sim.drop_heavy_users(log, 3).collect()
     assert sorted({r.user_id for r in kept}, key=str) == [None, "a", "b"]
     assert len(kept) == 6
+    assert {r.user_id for r in sim.drop_heavy_users(log, 1).collect()} == {None, "a"}
+
+
+def test_much_repeated_clicks_pair_without_overflow(spark):
+    clicks = spark.range(100_000).selectExpr("'u' AS user_id", "IF(id % 2 = 0, 'a', 'b') AS item_id",
+                                             "DATE'2024-03-28' AS day")
+    gaps = sim.ordered_pairs_with_gap(clicks)
+    assert gaps.where("item1 = 'a'").limit(20_001).count() == 20_001
 
 
 def test_user_baskets_keep_repeats_in_order(spark):

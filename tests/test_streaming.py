@@ -92,15 +92,16 @@ def test_install_merge_stream_counts_replayed_batches_once(spark, split_sources,
     assert rows_of(again) == rows_of(history.merge_install_history(spark, folder))
 
 
-def test_hourly_counts_never_exceed_batch_counts(spark, split_sources, tmp_path):
+def test_hourly_counts_hold_every_timed_row_in_any_batches(spark, split_sources, tmp_path):
     folder, sources = split_sources
-    got = streams.stream_hourly_app_runs(spark, folder, root=str(tmp_path / "hourly"),
-                                         sources=sources, max_files=1, lateness="1 hour")
-    runs = apps.app_runs(spark, folder).where("uptime IS NOT NULL").selectExpr(
-        "pkgname", "window(timestamp_seconds(uptime), '1 hour').start AS hour")
+    runs = apps.app_runs(spark, folder).where("uptime > 0").selectExpr(
+        "pkgname", "date_trunc('hour', timestamp_seconds(uptime)) AS hour")
     exact = {(r.hour, r.pkgname): r["count"] for r in runs.groupBy("hour", "pkgname").count().collect()}
-    for r in got.collect():
-        assert 0 < r.runs <= exact[(r.hour, r.pkgname)]
+    for batches in (1, None):
+        got = streams.stream_hourly_app_runs(spark, folder, root=str(tmp_path / f"hourly{batches}"),
+                                             sources=sources, max_files=batches, compact_every=2).collect()
+        assert {(r.hour, r.pkgname): r.runs for r in got} == exact
+        assert {r.open for r in got} == {True, False}
 
 
 def test_install_merge_stream_with_compaction(spark, split_sources, tmp_path):

@@ -117,3 +117,23 @@ def test_saved_partitioned_table_keeps_types(spark, scratch):
     back = tables.save_table(df, "affinis_test_days", os.path.join(scratch, "days_tbl"), partition_by=["dt"])
     assert dict((f.name, f.dataType.simpleString()) for f in back.schema.fields) == {"n": "int", "dt": "string"}
     assert sorted(tuple(r) for r in back.select("dt", "n").collect()) == [("2024-03-01", 1), ("2024-03-02", 2)]
+
+
+def test_delimited_text_keeps_the_fields_of_the_longest_line(spark, scratch):
+    path = os.path.join(scratch, "lines")
+    tables.write_text_lines(spark.createDataFrame([("1,2",), ("1,2,3.5",), ("4,5,6.5,x",)], "value string"), path)
+    df = tables.read_delimited(spark, path, sep=",")
+    assert [t for _, t in df.dtypes] == ["int", "int", "double", "string"]
+    assert sorted(map(tuple, df.collect()), key=str) == [(1, 2, 3.5, None), (1, 2, None, None), (4, 5, 6.5, "x")]
+
+
+def test_csv_keeps_outer_spaces(spark, scratch):
+    path = os.path.join(scratch, "spaces")
+    tables.write_csv(spark.createDataFrame([("a ", " b")], "x string, y string"), path)
+    assert tuple(spark.read.csv(path).first()) == ("a ", " b")
+
+
+def test_stored_rows_stay_when_the_table_is_written_elsewhere(spark, scratch):
+    first = tables.save_table(spark.range(3), "affinis_test_moved", os.path.join(scratch, "first"))
+    second = tables.save_table(spark.range(7), "affinis_test_moved", os.path.join(scratch, "second"))
+    assert (first.count(), second.count(), spark.table("affinis_test_moved").count()) == (3, 7, 7)
