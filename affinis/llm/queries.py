@@ -40,7 +40,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         encoding = chunked_bpe.load_encoding(vocabulary)
         decimal = [str(i) for i in range(encoding.n_vocab)]
         rows = []
-        for ids in column.to_pylist():
+        for ids in (row.as_py() for row in column):
             text = encoding.decode_bytes(ids).decode("utf-8", "replace")
             rows.append((len(ids), hashlib.sha256(",".join([decimal[i] for i in ids]).encode()).hexdigest(),
                          hashlib.sha256(text.encode()).hexdigest()))
