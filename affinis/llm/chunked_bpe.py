@@ -28,7 +28,6 @@ MASK, MOST_BYTES = 0x7F, 1 << 16
 WINDOW = 16
 #: Bytes of chunk text that the shared dictionary holds at most.
 DICTIONARY_BYTES, SHORTEST_SHARED = 8 << 20, 64
-BATCH_ROWS = 500
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 _LETTER = np.isin(np.arange(256), np.frombuffer(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", np.uint8))
 
@@ -191,6 +190,17 @@ def shared_dictionary(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_i
     return {bytes(r["chunk"]): bytes(r["ids"]) for r in once.collect()}
 
 
+def encode_column(text, tokenizer_json: str, known: dict[bytes, bytes]):
+    """The token ids of a column of texts, taking those of chunks in ``known`` from there."""
+    @F.arrow_udf("array<int>")
+    def run(texts: pa.Array) -> pa.Array:
+        encoding = load_encoding(tokenizer_json)
+        ids = [np.array(encode(encoding, t.as_py(), known), np.int32) for t in texts]
+        ends = np.cumsum([0, *map(len, ids)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+    return run(text)
+
+
 def encode_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text",
                      dictionary_bytes: int = DICTIONARY_BYTES) -> DataFrame:
     """One row per document: doc_id and ids, an array of token ids.
@@ -200,17 +210,8 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id
     or empty text has no ids.  Rows that repeat an id are all returned.
     """
     known = shared_dictionary(docs, tokenizer_json, id_col, text_col, dictionary_bytes)
-
-    def run(batches):
-        encoding = load_encoding(tokenizer_json)
-        for batch in batches:
-            for part in range(0, len(batch), BATCH_ROWS):
-                rows = batch.slice(part, BATCH_ROWS)
-                ids = [encode(encoding, t.as_py(), known) for t in rows.column(1)]
-                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(ids, pa.list_(pa.int32()))],
-                                                 ["doc_id", "ids"])
-    rows = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
-    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    return docs.select(F.col(f"`{id_col}`").alias("doc_id"),
+                       encode_column(F.col(f"`{text_col}`"), tokenizer_json, known).alias("ids"))
 
 
 def decode_column(ids, tokenizer_json: str):
