@@ -112,6 +112,16 @@ def basket_entries(scored: DataFrame, above: int | None, below: int | None) -> D
     return _complete(scored).where(cond)
 
 
+def ranked_items(log: DataFrame, above: int = 1, below: int = 50) -> DataFrame:
+    """The items that the ranking of ``log`` covers, found without expanding pairs.
+
+    An item has a pair exactly when it lies in a basket of two or more complete rows.
+    """
+    baskets = basket_entries(entries_with_activity(log), above, below).groupBy("user_id").agg(
+        F.sum("c").alias("rows"), F.collect_set("item_id").alias("items"))
+    return baskets.where("rows > 1").select(F.explode("items").alias("item_id")).distinct()
+
+
 def capped_popularity(scored: DataFrame, cap: int) -> DataFrame:
     """Rows per item whose user is null or has at most ``cap`` rows.
 

@@ -151,22 +151,26 @@ def approx_daily_active_devices(spark: SparkSession, data_dir: str) -> DataFrame
                                         0.005, "runs")
 
 
+def ranked_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The game apps that the ranking covers."""
+    return sim.ranked_items(game_log(app_runs(spark, data_dir)), ACTIVE_ABOVE, ACTIVE_BELOW)
+
+
 def app_id_dictionary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Gap-free ids of the ranked game apps, 1 for the greatest name; stored as a table."""
-    dictionary = item_dictionary(game_ranking(spark, data_dir))
+    dictionary = item_dictionary(ranked_games(spark, data_dir))
     return save_table(dictionary, "app_id_dictionary",
                       output or storage.output_path(spark, "app_id_dictionary"))
 
 
 def encode_corun_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The game ranking with both app names replaced by dictionary ids."""
-    ranked = game_ranking(spark, data_dir)
-    return encode_edges(ranked, item_dictionary(ranked))
+    return encode_edges(game_ranking(spark, data_dir), item_dictionary(ranked_games(spark, data_dir)))
 
 
 def dictionary_item_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct source apps the dictionary covers."""
-    return count_items(game_ranking(spark, data_dir))
+    return count_items(ranked_games(spark, data_dir))
 
 
 def game_app_neighbor_coverage(spark: SparkSession, data_dir: str,

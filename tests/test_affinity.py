@@ -136,3 +136,13 @@ def test_hot_group_pairs_spread_over_tasks(spark):
     tasks = out.select(F.spark_partition_id().alias("p")).distinct().count()
     assert out.count() == 60 * 59 // 2 and tasks > 1
     assert out.where(F.col("x.item_id") >= F.col("y.item_id")).count() == 0
+
+
+def test_ranked_items_are_those_of_the_ranking(spark):
+    # "alone" has one complete row beside one without a time, "twice" repeats a row, "busy" is over the limit.
+    rows = [("alone", "a", 1), ("alone", "b", None), ("twice", "c", 1), ("twice", "c", 1), ("pair", "d", 1),
+            ("pair", "e", 2), (None, "f", 1), (None, "f", 2)] + [("busy", "g", t) for t in range(50)]
+    log = spark.createDataFrame(rows, "user_id string, item_id string, t long")
+    found = {r.item_id for r in sim.ranked_items(log).collect()}
+    assert found == {"c", "d", "e"}
+    assert found == {r.item_id for r in sim.cooccurrence_rank(log).collect()}
