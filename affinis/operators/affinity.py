@@ -218,7 +218,34 @@ def rank_by_source(edges: DataFrame, top_k: int | None = None) -> DataFrame:
 
 def rank_by_target(edges: DataFrame, top_k: int | None = None) -> DataFrame:
     """Rank within the second item (rn within ``neighbor_id``)."""
-    return rank_within(edges, "neighbor_id", "item_id", top_k)
+    if top_k is not None:
+        return rank_within(edges, "neighbor_id", "item_id", top_k)
+    return rank_across(edges, "neighbor_id", "item_id")
+
+
+def rank_across(edges: DataFrame, partition: str, tie: str, ranges: int | None = None) -> DataFrame:
+    """The numbers of :func:`rank_within`, with a large group numbered by several tasks.
+
+    Rows are range-partitioned in ranking order, so a group covers one range or
+    a run of neighbouring ones.  A row's number is its place in its range plus
+    the group's rows in earlier ranges.  The ranges are written once, since
+    their sampled bounds could differ between jobs.
+    """
+    order = [F.desc("score"), F.asc(tie)]
+    n = ranges or pair_ops.shuffle_partitions(edges.sparkSession)
+    placed = materialize(edges.repartitionByRange(n, F.asc(partition), *order)
+                         .withColumn("_range", F.spark_partition_id()))
+    before = Window.partitionBy(partition).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # Only the first group of a range can have rows in earlier ones, so this is at most one row per range.
+    offsets = (placed.groupBy(partition, "_range").agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_before", F.sum("_n").over(before)).where(F.col("_before").isNotNull())
+               .select(F.col(partition).alias("_group"), F.col("_range").alias("_in"), "_before"))
+    within = Window.partitionBy("_range", partition).orderBy(*order)
+    return (placed.withColumn("_place", F.row_number().over(within))
+            .join(F.broadcast(offsets), (F.col("_range") == F.col("_in"))
+                  & F.col(partition).eqNullSafe(F.col("_group")), "left")
+            .select("item_id", "neighbor_id", "score",
+                    (F.col("_place") + F.coalesce("_before", F.lit(0))).cast("int").alias("rn")))
 
 
 def top_neighbors(ranked: DataFrame, k: int) -> DataFrame:

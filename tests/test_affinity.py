@@ -146,3 +146,16 @@ def test_ranked_items_are_those_of_the_ranking(spark):
     found = {r.item_id for r in sim.ranked_items(log).collect()}
     assert found == {"c", "d", "e"}
     assert found == {r.item_id for r in sim.cooccurrence_rank(log).collect()}
+
+
+def test_one_hot_item_is_ranked_by_several_tasks(spark):
+    # Made-up edges: almost all lead to one item, and scores tie in groups of ten.
+    edges = spark.range(2000).select(
+        F.format_string("i%05d", "id").alias("item_id"),
+        F.when(F.col("id") % 50 == 0, F.lit("cold")).when(F.col("id") % 50 == 1, F.lit(None))
+        .otherwise(F.lit("hot")).alias("neighbor_id"),
+        (-F.floor(F.col("id") / 10)).cast("double").alias("score"))
+    ranked = sim.rank_across(edges, "neighbor_id", "item_id", ranges=8)
+    assert rows_of(ranked) == rows_of(sim.rank_within(edges, "neighbor_id", "item_id"))
+    spread = edges.repartitionByRange(8, "neighbor_id", F.desc("score"), "item_id")
+    assert spread.where("neighbor_id = 'hot'").select(F.spark_partition_id()).distinct().count() > 4
