@@ -79,13 +79,13 @@ def user_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_neighbors(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     """Each user's two most similar other users."""
-    return knn.user_neighbors(user_pearson(spark, data_dir), n)
+    return knn.user_neighbors(knn.neighbor_candidates(collapsed_ratings(spark, data_dir), n), n)
 
 
 def knn_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated ratings of unrated items from each user's two nearest neighbours."""
     collapsed = collapsed_ratings(spark, data_dir)
-    neighbors = knn.user_neighbors(knn.user_pearson(collapsed), 2)
+    neighbors = knn.user_neighbors(knn.neighbor_candidates(collapsed, 2), 2)
     return knn.knn_estimates(collapsed, neighbors)
 
 
@@ -93,7 +93,7 @@ def user_knn_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two best-estimated unrated items per user, stored as the recommendations table."""
     valid = load_ratings(spark, data_dir)
     collapsed = storage.materialize(knn.collapse_ratings(valid))
-    neighbors = knn.user_neighbors(knn.user_pearson(collapsed), 2)
+    neighbors = knn.user_neighbors(knn.neighbor_candidates(collapsed, 2), 2)
     recs = knn.knn_recommend(valid, knn.knn_estimates(collapsed, neighbors), 2)
     return save_table(recs, "user_knn_recommendations",
                       storage.output_path(spark, "user_knn_recommendations"))
