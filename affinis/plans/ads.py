@@ -1,4 +1,8 @@
-"""Jobs over the ad funnel logs, the install history and the offers."""
+"""Jobs over the ad funnel logs, the install history and the offers.
+
+Jobs that need the game ranking take a stored one as ``ranking`` (the table
+that ``apps.game_app_corun_rank`` returns); without it they compute their own.
+"""
 
 from __future__ import annotations
 
@@ -24,8 +28,9 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "install_history").select("aid", "pkg", "install_ts")
 
 
-def _ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    return game_ranking(spark, data_dir, top_k=WIDEST_TIER)
+def _ranking(spark: SparkSession, data_dir: str, ranking: DataFrame | None, k: int = WIDEST_TIER) -> DataFrame:
+    """The ``k`` nearest apps of each app, from a stored ranking where one is given."""
+    return game_ranking(spark, data_dir, top_k=k) if ranking is None else sim.top_neighbors(ranking, k)
 
 
 def offer_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,30 +45,32 @@ def offer_cvr(spark: SparkSession, data_dir: str) -> DataFrame:
     return aud.offer_cvr(clicks, installs, offers)
 
 
-def offer_neighbors(spark: SparkSession, data_dir: str, k: int = AUDIENCE_NEIGHBORS) -> DataFrame:
+def offer_neighbors(spark: SparkSession, data_dir: str, k: int = AUDIENCE_NEIGHBORS,
+                    ranking: DataFrame | None = None) -> DataFrame:
     """Each offer's ``k`` nearest apps in the game ranking."""
     offers = load(spark, data_dir, "offers")
-    return aud.offer_neighbors(offers, game_ranking(spark, data_dir, top_k=k), k)
+    return aud.offer_neighbors(offers, _ranking(spark, data_dir, ranking, k), k)
 
 
-def audience_best_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def audience_best_rank(spark: SparkSession, data_dir: str, ranking: DataFrame | None = None) -> DataFrame:
     offers = load(spark, data_dir, "offers")
-    return aud.audience_best_rank(_history(spark, data_dir), offers, _ranking(spark, data_dir),
+    return aud.audience_best_rank(_history(spark, data_dir), offers, _ranking(spark, data_dir, ranking),
                                   WIDEST_TIER)
 
 
-def audience_members(spark: SparkSession, data_dir: str, tier: int = WIDEST_TIER) -> DataFrame:
+def audience_members(spark: SparkSession, data_dir: str, tier: int = WIDEST_TIER,
+                     ranking: DataFrame | None = None) -> DataFrame:
     """Devices of one look-alike tier (lazy plan)."""
-    return audience_best_rank(spark, data_dir).where(F.col("best_rn") <= tier).select("aid")
+    return audience_best_rank(spark, data_dir, ranking).where(F.col("best_rn") <= tier).select("aid")
 
 
-def audience_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def audience_tiers(spark: SparkSession, data_dir: str, ranking: DataFrame | None = None) -> DataFrame:
     """Build the nested look-alike tiers and store each as its own catalog table.
 
     The per-device best rank is materialized once, so the tier tables are
     cheap filters of it rather than four runs of the affinity job.
     """
-    best = storage.materialize(audience_best_rank(spark, data_dir))
+    best = storage.materialize(audience_best_rank(spark, data_dir, ranking))
     parts = []
     for k in TIERS:
         members = best.where(F.col("best_rn") <= k).select("aid")
@@ -76,54 +83,55 @@ def audience_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def audience_tier_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def audience_tier_sizes(spark: SparkSession, data_dir: str, ranking: DataFrame | None = None) -> DataFrame:
     """Members per look-alike tier."""
     offers = load(spark, data_dir, "offers")
-    members = aud.audience_tiers(_history(spark, data_dir), offers, _ranking(spark, data_dir), TIERS)
+    members = aud.audience_tiers(_history(spark, data_dir), offers, _ranking(spark, data_dir, ranking), TIERS)
     return aud.tier_sizes(members, TIERS)
 
 
-def approx_audience_tier_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_audience_tier_sizes(spark: SparkSession, data_dir: str, ranking: DataFrame | None = None) -> DataFrame:
     """Estimated tier sizes without building member lists."""
     offers = load(spark, data_dir, "offers")
-    return aud.approx_tier_sizes(_history(spark, data_dir), offers, _ranking(spark, data_dir), TIERS)
+    return aud.approx_tier_sizes(_history(spark, data_dir), offers, _ranking(spark, data_dir, ranking), TIERS)
 
 
-def audience_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+def audience_ctr(spark: SparkSession, data_dir: str, ranking: DataFrame | None = None) -> DataFrame:
     """Click-through rate per offer over widest-tier members' events."""
     shows, clicks, offers = _logs(spark, data_dir, "ad_show", "ad_click", "offers")
-    return aud.audience_ctr(shows, clicks, offers, audience_members(spark, data_dir))
+    return aud.audience_ctr(shows, clicks, offers, audience_members(spark, data_dir, ranking=ranking))
 
 
-def audience_cvr(spark: SparkSession, data_dir: str) -> DataFrame:
+def audience_cvr(spark: SparkSession, data_dir: str, ranking: DataFrame | None = None) -> DataFrame:
     """Conversion rate per offer over widest-tier members' events."""
     clicks, installs, offers = _logs(spark, data_dir, "ad_click", "ad_install", "offers")
-    return aud.audience_cvr(clicks, installs, offers, audience_members(spark, data_dir))
+    return aud.audience_cvr(clicks, installs, offers, audience_members(spark, data_dir, ranking=ranking))
 
 
-def offer_funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_funnel_report(spark: SparkSession, data_dir: str, ranking: DataFrame | None = None) -> DataFrame:
     """Baseline versus widest-tier funnel per offer, with lifts."""
     shows, clicks, installs, offers = _logs(spark, data_dir, "ad_show", "ad_click", "ad_install", "offers")
-    return aud.funnel_report(shows, clicks, installs, offers, audience_members(spark, data_dir))
+    return aud.funnel_report(shows, clicks, installs, offers, audience_members(spark, data_dir, ranking=ranking))
 
 
-def audience_funnel_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+def audience_funnel_by_tier(spark: SparkSession, data_dir: str, ranking: DataFrame | None = None) -> DataFrame:
     """Funnel counts and rates per tier and offer."""
     shows, clicks, installs, offers = _logs(spark, data_dir, "ad_show", "ad_click", "ad_install", "offers")
-    return aud.funnel_by_tier(shows, clicks, installs, offers, audience_best_rank(spark, data_dir), TIERS)
+    return aud.funnel_by_tier(shows, clicks, installs, offers, audience_best_rank(spark, data_dir, ranking), TIERS)
 
 
-def audience_offer_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+def audience_offer_owners(spark: SparkSession, data_dir: str, ranking: DataFrame | None = None) -> DataFrame:
     """Per offer, widest-tier members that already installed it."""
     offers = load(spark, data_dir, "offers")
-    return aud.offer_owners(_history(spark, data_dir), offers, audience_members(spark, data_dir))
+    return aud.offer_owners(_history(spark, data_dir), offers, audience_members(spark, data_dir, ranking=ranking))
 
 
-def per_offer_audience(spark: SparkSession, data_dir: str, k: int = AUDIENCE_NEIGHBORS) -> DataFrame:
+def per_offer_audience(spark: SparkSession, data_dir: str, k: int = AUDIENCE_NEIGHBORS,
+                       ranking: DataFrame | None = None) -> DataFrame:
     """Per offer, devices with one of its top-``k`` neighbours but not the offer."""
     offers = load(spark, data_dir, "offers")
     return aud.per_offer_audience(_history(spark, data_dir), offers,
-                                  game_ranking(spark, data_dir, top_k=k), k)
+                                  _ranking(spark, data_dir, ranking, k), k)
 
 
 def approx_offer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,9 +140,9 @@ def approx_offer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return aud.approx_reach(shows, clicks, offers)
 
 
-def similar_app_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_app_recommendations(spark: SparkSession, data_dir: str, ranking: DataFrame | None = None) -> DataFrame:
     """Ten apps per device most similar to its installed apps, excluding owned ones."""
-    ranked = game_ranking(spark, data_dir, top_k=AUDIENCE_NEIGHBORS)
+    ranked = _ranking(spark, data_dir, ranking, AUDIENCE_NEIGHBORS)
     return sim.recommend_similar(_history(spark, data_dir), ranked, AUDIENCE_NEIGHBORS, 10)
 
 

@@ -75,3 +75,10 @@ def test_csv_export_single_file_only_when_asked(spark, folder, scratch):
     with open(os.path.join(one, [f for f in os.listdir(one) if f.startswith("part-")][0])) as fh:
         first = fh.readline().rstrip("\n").split(",")
     assert len(first) == 4 and first[0] != "item_id"
+
+
+def test_audience_jobs_read_a_stored_ranking(spark, folder):
+    stored = apps.game_app_corun_rank(spark, folder)
+    for job in (ads.offer_funnel_report, ads.audience_tier_sizes, ads.per_offer_audience):
+        assert rows_of(job(spark, folder, ranking=stored)) == rows_of(job(spark, folder))
+    assert ads.audience_tier_sizes(spark, folder, ranking=stored.limit(0)).where("members > 0").count() == 0
