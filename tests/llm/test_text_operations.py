@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from affinis.llm import (block_naming, chat_format, chunked_bpe, divergence_rules, dominance_packing, fuzzy_lines,
                          language_mixture, simhash_dedup, uniform_sharding, warc_archive)
+from affinis.llm.components import connected_components
 
 BASE = " ".join(f"word{i}" for i in range(60))
 TEXTS = [BASE, BASE.upper(), BASE + " end", None, "", " ", "é" * 50, "a b", BASE, "Ä a", "ä a", "long " * 5000]
@@ -126,3 +127,20 @@ def test_archives_read_back(spark, tmp_path):
 def test_changed_lines_stay_once(spark):
     rows = spark.createDataFrame([(1, BASE + "\nshort"), (2, "short\n" + BASE.upper()), (3, None)], "doc_id long, text string")
     assert {r.doc_id: r.dropped for r in fuzzy_lines.repeated_lines(rows).collect()} == {1: [], 2: [1], 3: []}
+
+
+def test_lines_with_a_changed_word_are_found_as_by_comparing_all(spark):
+    draw = random.Random(5)
+    word = lambda: "".join(draw.choices("abcdefghij", k=draw.randint(2, 7)))
+    lines = []
+    for size in [5, 6, 7, 8, 9, 10, 20, 50] * 8:  # made-up lines, each with one word replaced, added and left out
+        words = [word() for _ in range(size)]
+        k = draw.randrange(size)
+        lines += [words, words[:k] + [word()] + words[k + 1:], words[:k] + [word()] + words[k:], words[:k] + words[k + 1:]]
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(lines) if len(w) >= 5], "doc_id long, text string").cache()
+    a, b = rows.toDF("a", "x"), rows.toDF("b", "y")
+    near = F.levenshtein("x", "y") <= F.greatest(F.length("x"), F.length("y")) * 0.2
+    groups = connected_components(a.join(b, (F.col("a") <= F.col("b")) & near).select("a", "b"))
+    expected = {r.node for r in groups.where("node <> component").collect()}
+    found = {r.doc_id for r in fuzzy_lines.repeated_lines(rows).collect() if r.dropped}
+    assert found == expected and len(found) > 100
