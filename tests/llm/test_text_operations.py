@@ -126,7 +126,14 @@ def test_archives_read_back(spark, tmp_path):
 
 def test_changed_lines_stay_once(spark):
     rows = spark.createDataFrame([(1, BASE + "\nshort"), (2, "short\n" + BASE.upper()), (3, None)], "doc_id long, text string")
-    assert {r.doc_id: r.dropped for r in fuzzy_lines.repeated_lines(rows).collect()} == {1: [], 2: [1], 3: []}
+    assert {r.doc_id: r.dropped for r in fuzzy_lines.repeated_lines(rows).collect()} == {1: [], 2: [0, 1], 3: []}
+
+
+def test_short_and_unspaced_lines_repeat_too(spark):
+    chinese = "".join(chr(0x4E00 + 7 * i) for i in range(40))
+    rows = spark.createDataFrame([(1, f"a b\n\n{chinese}\nสวัสดีครับ"), (2, f"สวัสดีครับ\n\nA  b\n{chinese[:20]}x{chinese[21:]}\nc")],
+                                 "doc_id long, text string")
+    assert {r.doc_id: r.dropped for r in fuzzy_lines.repeated_lines(rows).collect()} == {1: [], 2: [0, 2, 3]}
 
 
 def test_lines_with_a_changed_word_are_found_as_by_comparing_all(spark):
