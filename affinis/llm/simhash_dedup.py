@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from affinis.llm.components import connected_components
-from affinis.llm.work import cut_lineage, keep_chosen
+from affinis.llm.work import cut_lineage
 
 SHINGLE_WORDS, RADIUS = 4, 4
 TILE = 1024
@@ -210,8 +210,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without near-duplicates: the row with the smallest id of each component stays."""
-    found = cut_lineage(near_duplicates(docs, id_col, text_col))
-    chosen = (found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-              .groupBy("doc_id").agg(F.count(F.lit(1)).alias("copies")))
-    return keep_chosen(docs, chosen, ["doc_id"], [F.col(f"`{id_col}`")])
+    """``docs`` without near-duplicates: the row with the smallest id of each component stays.
+
+    Null ids come last, and rows that repeat an id are told apart by a number,
+    which is fixed by writing the rows once.
+    """
+    key = F.col(f"`{id_col}`")
+    rows = cut_lineage(docs.withColumn("__row", F.monotonically_increasing_id()))
+    place = F.struct(key.isNull().alias("none"), key.alias("id"), F.col("__row").alias("row"))
+    found = near_duplicates(rows.select(place.alias("place"), F.col(f"`{text_col}`").alias("text")), "place", "text")
+    chosen = found.where("doc_id = component_id").select(F.col("doc_id.row").alias("__row"))
+    return rows.join(chosen, "__row", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])

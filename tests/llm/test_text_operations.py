@@ -151,3 +151,11 @@ def test_lines_with_a_changed_word_are_found_as_by_comparing_all(spark):
     expected = {r.node for r in groups.where("node <> component").collect()}
     found = {r.doc_id for r in fuzzy_lines.repeated_lines(rows).collect() if r.dropped}
     assert found == expected and len(found) > 100
+
+
+def test_near_duplicates_with_missing_or_repeated_ids(spark):
+    other, third = (" ".join(f"{name}{i}" for i in range(60)) for name in ("other", "third"))
+    rows = spark.createDataFrame([(None, BASE), (None, other), (None, other), (1, third), (1, BASE), (1, BASE)],
+                                 "doc_id long, text string")
+    kept = simhash_dedup.keep_one_of_each_group(rows).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [(other, None), (third, 1), (BASE, 1)]
