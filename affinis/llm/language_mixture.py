@@ -193,7 +193,12 @@ def predict_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 def keep_identified(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                     least_share: float = 1 / 3) -> DataFrame:
-    """The rows of ``docs`` of which one language makes up at least ``least_share``."""
+    """The rows of ``docs`` of which one language makes up at least ``least_share``.
+
+    Without a labelled document to learn from nothing can be told, and all rows stay.
+    """
     model = fit(docs.where(~held_out(F.col(f"`{id_col}`"))), text_col, lang_col)
+    if not model.languages:
+        return docs
     found = language_column(F.col(f"`{text_col}`"), model)
     return docs.where(found["score"] >= least_share)

@@ -159,3 +159,10 @@ def test_near_duplicates_with_missing_or_repeated_ids(spark):
                                  "doc_id long, text string")
     kept = simhash_dedup.keep_one_of_each_group(rows).collect()
     assert sorted((r.text, r.doc_id) for r in kept) == [(other, None), (third, 1), (BASE, 1)]
+
+
+def test_without_labels_all_documents_stay(spark):
+    rows = spark.createDataFrame([(1, "some text", None), (2, None, None)], "doc_id long, text string, lang string")
+    assert language_mixture.keep_identified(rows).count() == 2
+    ids = spark.range(50).where(language_mixture.held_out(F.col("id"))).selectExpr("id doc_id", "'some text' text", "'en' lang")
+    assert language_mixture.keep_identified(ids).count() == ids.count() > 0
