@@ -146,7 +146,7 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
         classes = [found.pop(f"class {i}") for i in range(len(CLASSES) + 1)]
         total = found.pop("all words")
         common = {w: n / total for w, n in sorted(found.items()) if n >= COMMON_SHARE * total}
-        if common:
+        if sum(classes):
             references.append({"lang": lang, "words": common, "other": max(0.0, 1 - sum(common.values())),
                                "classes": [n / sum(classes) for n in classes]})
     return references
@@ -158,6 +158,8 @@ def judge(docs: DataFrame, references: list[dict], text_col: str = "text") -> Da
     Null texts count as empty and fail the length rule.  The distances are
     those to the nearest language, and null where there is no reference or the
     text has fewer than ``DISTANCE_MIN_WORDS`` words; then they reject nothing.
+    A language may have no common words, as is usual without spaces between words; the
+    word distance is null too for texts whose characters are like those of such a language.
     """
     vocabulary = sorted({w for r in references for w in r["words"]}) or [""]
     known = F.from_json(F.lit(json.dumps(references)), _REFERENCES)
@@ -173,8 +175,9 @@ def judge(docs: DataFrame, references: list[dict], text_col: str = "text") -> Da
             classes[SYMBOLS].cast("long").alias("n_symbols"),
             _repeated_lines(text).cast("long").alias("n_dup_lines"),
             _repeated_words(words).cast("long").alias("n_repeat_words"),
-            F.when(long_enough, _let(_common_counts(words, vocabulary), lambda e: nearest(
-                lambda r: _word_distance(e, n, r)))).alias("word_distance"),
+            F.when(long_enough & ~F.exists(known, lambda r: (F.size(r["words"]) == 0) & (
+                _class_distance(classes, r) <= CLASS_DISTANCE)), _let(_common_counts(words, vocabulary), lambda e: nearest(
+                    lambda r: F.when(F.size(r["words"]) > 0, _word_distance(e, n, r))))).alias("word_distance"),
             F.when(long_enough, nearest(lambda r: _class_distance(classes, r))).alias("class_distance"))
 
     def verdict(m: Column) -> Column:

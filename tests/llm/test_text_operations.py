@@ -166,3 +166,13 @@ def test_without_labels_all_documents_stay(spark):
     assert language_mixture.keep_identified(rows).count() == 2
     ids = spark.range(50).where(language_mixture.held_out(F.col("id"))).selectExpr("id doc_id", "'some text' text", "'en' lang")
     assert language_mixture.keep_identified(ids).count() == ids.count() > 0
+
+
+def test_a_language_without_common_words_keeps_its_documents(spark):
+    draw = random.Random(3)
+    chinese = lambda: " ".join("".join(chr(draw.randint(0x4E00, 0x9FFF)) for _ in range(8)) for _ in range(80))
+    english = lambda: " ".join(draw.choices(["the", "of", "and", "house", "garden", "with"], k=80))
+    rows = spark.createDataFrame([(i, chinese() if i % 2 else english(), "zh" if i % 2 else "en") for i in range(20)],
+                                 "doc_id long, text string, lang string")
+    report = divergence_rules.quality_report(rows).where("not base_failed").collect()
+    assert all(r.kept for r in report) and any(r.doc_id % 2 for r in report)
