@@ -1,7 +1,8 @@
 """Quality rules: repetition limits and divergence from the languages of the corpus.
 
 Two histograms of every document are compared with those of each language: its
-character classes, and its common words.  Text that no language writes like
+character classes, and its common words
+with all words of symbols as one more bin.  Text that no language writes like
 (markup, tables, symbol noise, word lists) lies far from all of them in
 Jensen-Shannon distance.  Short texts have rough histograms, so the distances
 count only from a minimum length on.  Everything runs as column expressions.
@@ -24,7 +25,7 @@ WORD_DISTANCE, CLASS_DISTANCE, DISTANCE_MIN_WORDS = 0.40, 0.29, 50
 #: Character classes in the order in which they are taken out of a text; the rest is the last class.
 CLASSES = ("a-zß-öø-ÿ", "A-ZÀ-ÖØ-Þ", "0-9", r" \t-\r", ".,;:!?'\"()\\-", "#*$%&|<>")
 SPACES, SYMBOLS = 3, 5
-_REFERENCES = ("array<struct<lang:string,words:map<string,double>,other:double,classes:array<double>>>")
+_REFERENCES = ("array<struct<lang:string,words:map<string,double>,symbols:double,other:double,classes:array<double>>>")
 
 
 def _let(value: Column, body) -> Column:
@@ -89,6 +90,11 @@ def _common_counts(words: Column, vocabulary: list[str]) -> Column:
     return _let(F.sort_array(found), runs)
 
 
+def _symbol_words(words: Column) -> Column:
+    """Words without a letter or digit."""
+    return F.size(F.filter(words, lambda w: ~w.rlike(r"[\p{L}\p{N}]")))
+
+
 def _common(p: Column, q: Column) -> Column:
     """What a bin adds to the divergence less ln 2, times two; nothing where either share is 0."""
     return F.when((p > 0) & (q > 0), p * F.ln(p / (p + q)) + q * F.ln(q / (p + q))).otherwise(F.lit(0.0))
@@ -98,14 +104,15 @@ def _distance(total: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), 1 + total / (2 * math.log(2))))
 
 
-def _word_distance(entries: Column, n_words: Column, reference: Column) -> Column:
+def _word_distance(entries: Column, n_symbols: Column, n_words: Column, reference: Column) -> Column:
     def add(acc, entry):
         p, q = entry["n"] / n_words, F.coalesce(F.element_at(reference["words"], entry["word"]), F.lit(0.0))
         return F.struct((acc["total"] + _common(p, q)).alias("total"),
                         (acc["share"] + F.when(q > 0, p).otherwise(F.lit(0.0))).alias("share"))
     start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("share"))
     return F.aggregate(entries, start, add, lambda acc: _distance(
-        acc["total"] + _common(1 - acc["share"], reference["other"])))
+        acc["total"] + _common(n_symbols / n_words, reference["symbols"])
+        + _common(1 - acc["share"] - n_symbols / n_words, reference["other"])))
 
 
 def _class_distance(counts: Column, reference: Column) -> Column:
@@ -128,11 +135,12 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
     likely = words.groupBy("lang").agg(F.count(F.lit(1)).alias("n"),
                                        F.expr("approx_top_k(word, 1000, 16384)").alias("top"))
     vocabulary = sorted({item["item"] for row in likely.collect() for item in row["top"]
-                         if item["count"] >= COMMON_SHARE * row["n"]})
+                         if item["count"] >= COMMON_SHARE * row["n"] and any(c.isalpha() for c in item["item"])})
     def totals(words: Column) -> Column:
         classes = F.transform(_class_counts(F.col("text")), lambda n, i: F.struct(
             F.concat(F.lit("class "), i.cast("string")).alias("word"), n.alias("n")))
-        return F.concat(classes, F.array(F.struct(F.lit("all words").alias("word"), F.size(words).alias("n"))),
+        return F.concat(classes, F.array(F.struct(F.lit("all words").alias("word"), F.size(words).alias("n")),
+                                         F.struct(F.lit("symbol words").alias("word"), _symbol_words(words).alias("n"))),
                         _common_counts(words, vocabulary))
 
     # Names with a space cannot clash with words.
@@ -144,10 +152,11 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
     references = []
     for lang, found in sorted(by_lang.items()):
         classes = [found.pop(f"class {i}") for i in range(len(CLASSES) + 1)]
-        total = found.pop("all words")
+        total, symbols = found.pop("all words"), found.pop("symbol words")
         common = {w: n / total for w, n in sorted(found.items()) if n >= COMMON_SHARE * total}
         if sum(classes):
-            references.append({"lang": lang, "words": common, "other": max(0.0, 1 - sum(common.values())),
+            references.append({"lang": lang, "words": common, "symbols": symbols / max(1, total),
+                               "other": max(0.0, 1 - sum(common.values()) - symbols / max(1, total)),
                                "classes": [n / sum(classes) for n in classes]})
     return references
 
@@ -176,8 +185,9 @@ def judge(docs: DataFrame, references: list[dict], text_col: str = "text") -> Da
             _repeated_lines(text).cast("long").alias("n_dup_lines"),
             _repeated_words(words).cast("long").alias("n_repeat_words"),
             F.when(long_enough & ~F.exists(known, lambda r: (F.size(r["words"]) == 0) & (
-                _class_distance(classes, r) <= CLASS_DISTANCE)), _let(_common_counts(words, vocabulary), lambda e: nearest(
-                    lambda r: F.when(F.size(r["words"]) > 0, _word_distance(e, n, r))))).alias("word_distance"),
+                _class_distance(classes, r) <= CLASS_DISTANCE)), _let(F.struct(
+                    _common_counts(words, vocabulary).alias("common"), _symbol_words(words).alias("symbols")), lambda e: nearest(
+                        lambda r: F.when(F.size(r["words"]) > 0, _word_distance(e["common"], e["symbols"], n, r))))).alias("word_distance"),
             F.when(long_enough, nearest(lambda r: _class_distance(classes, r))).alias("class_distance"))
 
     def verdict(m: Column) -> Column:

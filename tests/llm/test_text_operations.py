@@ -176,3 +176,13 @@ def test_a_language_without_common_words_keeps_its_documents(spark):
                                  "doc_id long, text string, lang string")
     report = divergence_rules.quality_report(rows).where("not base_failed").collect()
     assert all(r.kept for r in report) and any(r.doc_id % 2 for r in report)
+
+
+def test_tables_are_told_from_text_when_the_corpus_has_none(spark):
+    draw = random.Random(4)
+    rare = lambda: "".join(draw.choices("abcdefghijklm", k=8))
+    text = lambda: " ".join(draw.choice(["the", "of", "and"]) if k % 5 == 0 else rare() for k in range(100))
+    texts = spark.createDataFrame([(i, text(), "en") for i in range(20)], "doc_id long, text string, lang string")
+    both = texts.select("doc_id", "text").union(spark.createDataFrame([(99, " | ".join(rare() for _ in range(60)))], texts.select("doc_id", "text").schema))
+    judged = divergence_rules.judge(both, divergence_rules.language_references(texts)).select("doc_id", "quality.*").collect()
+    assert [r.doc_id for r in judged if r.word_distance > divergence_rules.WORD_DISTANCE] == [99]
