@@ -1,8 +1,8 @@
 """Chat records of many layouts as one format with a loss mask.
 
 Training conversations come as lists of messages, prompt and response,
-instruction, input and output, and so on.  The nested field paths of a record
-are hashed into a fingerprint, and the fingerprint selects a mapping that says
+instruction, input and output, and so on.  Those nested field paths of a
+record that some layout knows are hashed into a fingerprint, and the fingerprint selects a mapping that says
 where the turns are.  Turns are then written in one template.  A text may hold
 the template's own control strings; they are escaped so that reading back
 gives the text unchanged and no text can end its turn.
@@ -42,6 +42,8 @@ def fingerprint(paths) -> str:
 
 
 MAPPINGS = {fingerprint(paths): mapping for paths, mapping in LAYOUTS.items()}
+#: Fields that count for the fingerprint; records may have others, such as an id.
+KNOWN = sorted({p for paths in LAYOUTS for p in paths})
 
 
 def field_paths(kind: T.DataType, path: str = "") -> list[str]:
@@ -66,7 +68,7 @@ def _turns(mapping: dict, field) -> Column:
 
 def turns_of_struct(record: Column, kind: T.StructType) -> Column:
     """The turns of a typed record; its type has one fingerprint.  ValueError for an unknown layout."""
-    mapping = MAPPINGS.get(fingerprint(field_paths(kind)))
+    mapping = MAPPINGS.get(fingerprint(p for p in field_paths(kind) if p in KNOWN))
     if mapping is None:
         raise ValueError(f"no chat layout has the fields {sorted(field_paths(kind))}")
     return canonical(_turns(mapping, lambda name, _: record[name]))
@@ -75,24 +77,23 @@ def turns_of_struct(record: Column, kind: T.StructType) -> Column:
 def turns_of_json(text: Column) -> Column:
     """The turns of a JSON record, each row by its own fingerprint; null for an unknown layout or broken JSON.
 
-    The fingerprint is taken from the record's variant schema, in which
-    the names of every object are sorted.
+    A list has a field if one of its messages does; a nested value in place of a text doesn't count.
     """
     record = F.try_parse_json(text)
-    shape = F.regexp_replace(F.schema_of_variant(record), r": (?!ARRAY|OBJECT)[A-Z]+(\(\d+,\s*\d+\))?", "")
-    chosen = F.lit(None).cast(TURNS)
     field = lambda name, kind: F.try_variant_get(record, f"$.{name}", kind)
-    for paths, mapping in LAYOUTS.items():
-        chosen = F.when(F.sha2(shape, 256) == F.lit(hashlib.sha256(_shape(paths).encode()).hexdigest()),
-                        _turns(mapping, field)).otherwise(chosen)
-    return canonical(chosen)
 
+    def has(path: str) -> Column:
+        if "[]." in path:
+            outer, inner = path.split("[].")
+            return F.exists(field(outer, "array<variant>"), lambda m: F.try_variant_get(m, f"$.{inner}", "variant").isNotNull())
+        return ~F.schema_of_variant(field(path, "variant")).rlike("^(ARRAY|OBJECT)")
 
-def _shape(paths: tuple[str, ...]) -> str:
-    if "[]" in paths[0]:
-        outer = paths[0].split("[]")[0]
-        return f"OBJECT<{outer}: ARRAY<OBJECT<{', '.join(sorted(p.split('.')[-1] for p in paths))}>>>"
-    return f"OBJECT<{', '.join(sorted(paths))}>"
+    found = F.array(*[F.when(F.coalesce(has(p), F.lit(False)), F.lit(p)) for p in KNOWN])
+    shape = F.sha2(F.array_join(found, "\n"), 256)
+    chosen = F.lit(None).cast(TURNS)
+    for mark, mapping in MAPPINGS.items():
+        chosen = F.when(shape == mark, _turns(mapping, field)).otherwise(chosen)
+    return canonical(chosen)
 
 
 def canonical(turns: Column) -> Column:

@@ -1,6 +1,7 @@
 """Text operations against brute force, exact round trips and held-out labels, on rows made here."""
 
 import hashlib
+import json
 import os
 import random
 from collections import Counter
@@ -186,3 +187,15 @@ def test_tables_are_told_from_text_when_the_corpus_has_none(spark):
     both = texts.select("doc_id", "text").union(spark.createDataFrame([(99, " | ".join(rare() for _ in range(60)))], texts.select("doc_id", "text").schema))
     judged = divergence_rules.judge(both, divergence_rules.language_references(texts)).select("doc_id", "quality.*").collect()
     assert [r.doc_id for r in judged if r.word_distance > divergence_rules.WORD_DISTANCE] == [99]
+
+
+def test_chat_records_may_have_further_fields(spark):
+    for paths in chat_format.LAYOUTS:
+        if "[]" in paths[0]:
+            outer = paths[0].split("[]")[0]
+            record = {outer: [{p.split(".")[1]: "user" for p in paths} | {"weight": 1}]}
+        else:
+            record = {p: "a made-up text" for p in paths}
+        rows = spark.createDataFrame([(json.dumps(record),), (json.dumps(record | {"id": 7, "source": {"url": "x"}}),)], "text string")
+        plain, further = rows.select(chat_format.turns_of_json(F.col("text")).alias("turns")).collect()
+        assert plain.turns and plain.turns == further.turns
