@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinis.llm import (block_naming, chunked_bpe, divergence_rules, dominance_packing, fuzzy_lines,
-                         language_mixture, simhash_dedup, uniform_sharding, warc_archive)
+                         language_mixture, ngram_join, simhash_dedup, uniform_sharding, warc_archive)
 from affinis.sources.storage import fresh_path
 from affinis.sources.tables import load
 
@@ -86,6 +86,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return dominance_packing.pack_documents(load(spark, data_dir, "documents"), tokenizer(WORD_VOCABULARY))
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that share nearly all their three-word n-grams, as groups."""
+    return ngram_join.similar_documents(load(spark, data_dir, "documents"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents shuffled into 16 shards whose row counts differ by one at most."""
     text = F.coalesce("text", F.lit(""))
