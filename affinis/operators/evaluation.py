@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from affinis.operators.running import running
+
 _HASH_SPAN = float(2 ** 32)
 
 
@@ -78,3 +80,37 @@ def item_mean_rmse(ratings: DataFrame) -> DataFrame:
     sse = F.greatest(F.col("sxx") - F.col("sx") * F.col("sx") / F.col("n"), F.lit(0.0))
     return per_item.agg(F.sum("n").cast("long").alias("n"),
                         F.sqrt(F.sum(sse) / F.sum("n")).alias("rmse"))
+
+
+def recommendation_hits(recommended: DataFrame, targets: DataFrame, depths: Sequence[int]) -> DataFrame:
+    """How many recommendations came true, one row per depth ``k``.
+
+    ``recommended`` has ``aid, rn, pkg`` and ``targets`` different ``aid, pkg``.  Only devices
+    in both count.  ``precision`` and ``recall`` are null when there is nothing to divide by.
+    """
+    met = recommended.join(targets.select("aid", "pkg", F.lit(True).alias("hit")), ["aid", "pkg"], "left")
+    within = [(k, F.col("rn") <= k) for k in depths]
+    per_device = met.groupBy("aid").agg(
+        *[F.count(F.when(near, 1)).alias(f"n{k}") for k, near in within],
+        *[F.count(F.when(near & F.col("hit"), 1)).alias(f"hits{k}") for k, near in within])
+    wanted = targets.groupBy("aid").agg(F.count(F.lit(1)).alias("targets"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
+    sums = per_device.join(wanted, "aid").agg(
+        F.count(F.lit(1)).alias("devices"), total("targets"), *[total(f"{c}{k}") for k in depths for c in ("n", "hits")])
+    rows = sums.select("devices", "targets", F.inline(F.array(*[F.struct(
+        F.lit(k).alias("k"), F.col(f"n{k}").alias("recommended"), F.col(f"hits{k}").alias("hits")) for k in depths])))
+    share = lambda c: F.try_divide(F.col("hits").cast("double"), F.col(c).cast("double"))
+    return rows.select("k", "devices", "targets", "recommended", "hits", share("recommended").alias("precision"),
+                       share("targets").alias("recall"))
+
+
+def area_under_curve(scored: DataFrame, ranges: int | None = None) -> DataFrame:
+    """One value ``auc``: the chance that a positive row outscores a negative one, ties counting half.
+
+    ``scored`` has ``score`` and the boolean ``positive``.  Null if one of the two kinds is missing.
+    """
+    counts = scored.groupBy("score").agg(F.count(F.when(F.col("positive"), 1)).alias("pos"),
+                                         F.count(F.when(~F.col("positive"), 1)).alias("neg"))
+    placed = running(counts, [], ["score"], {"neg": "sum"}, ranges)
+    won = F.col("pos") * (F.col("running_neg") - F.col("neg") / 2)
+    return placed.agg(F.try_divide(F.sum(won), F.sum("pos").cast("double") * F.sum("neg")).alias("auc"))

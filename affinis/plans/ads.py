@@ -12,12 +12,18 @@ from pyspark.sql import functions as F
 from affinis.functions.scores import day_of_timestamp
 from affinis.operators import audience as aud
 from affinis.operators import affinity as sim
-from affinis.plans.apps import ACTIVE_ABOVE, ACTIVE_BELOW, AUDIENCE_NEIGHBORS, POPULARITY_CAP, game_ranking
+from affinis.operators import evaluation
+from affinis.operators.attribution import attribute_installs
+from affinis.plans.apps import (ACTIVE_ABOVE, ACTIVE_BELOW, AUDIENCE_NEIGHBORS, POPULARITY_CAP, app_runs, game_log,
+                                game_ranking, rank_games)
 from affinis.sources import storage
 from affinis.sources.tables import load, save_table
 
 TIERS = aud.DEFAULT_TIERS
 WIDEST_TIER = max(TIERS)
+RECOMMENDED = 10
+# The first day of the three-day ad logs.
+LOGS_BEGIN = "2024-03-28"
 
 
 def _logs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -143,7 +149,27 @@ def approx_offer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_app_recommendations(spark: SparkSession, data_dir: str, ranking: DataFrame | None = None) -> DataFrame:
     """Ten apps per device most similar to its installed apps, excluding owned ones."""
     ranked = _ranking(spark, data_dir, ranking, AUDIENCE_NEIGHBORS)
-    return sim.recommend_similar(_history(spark, data_dir), ranked, AUDIENCE_NEIGHBORS, 10)
+    return sim.recommend_similar(_history(spark, data_dir), ranked, AUDIENCE_NEIGHBORS, RECOMMENDED)
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str, cut: str = LOGS_BEGIN,
+                            depths: tuple[int, ...] = (1, 5, RECOMMENDED)) -> DataFrame:
+    """Precision and recall of the app recommendations, measured on installs after ``cut``.
+
+    The ranking learns from runs logged before the day ``cut``, and devices own what
+    they installed before it.  What they installed since is the target.
+    """
+    begin = F.lit(cut).cast("timestamp_ntz")
+    ranked = rank_games(game_log(app_runs(spark, data_dir).where(F.col("dt") < cut)), top_k=AUDIENCE_NEIGHBORS)
+    owned = _history(spark, data_dir).where(F.col("install_ts") < begin).select("aid", "pkg").dropna().distinct()
+    recommended = sim.recommend_similar(owned, ranked, AUDIENCE_NEIGHBORS, max(depths))
+    later = load(spark, data_dir, "ad_install").where(F.col("ts") >= begin).select("aid", "pkg").dropna().distinct()
+    return evaluation.recommendation_hits(recommended, later.join(owned, ["aid", "pkg"], "left_anti"), depths)
+
+
+def install_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every different install with the click, or else the show, that came last before it."""
+    return attribute_installs(*_logs(spark, data_dir, "ad_show", "ad_click", "ad_install"))
 
 
 def app_coinstall_rank(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

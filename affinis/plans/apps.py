@@ -51,6 +51,12 @@ def game_ranking(spark: SparkSession, data_dir: str, top_k: int | None = None) -
     return sim.rank_by_source(sim.symmetrize(game_pairs(spark, data_dir)), top_k)
 
 
+def rank_games(log: DataFrame | None = None, entries: DataFrame | None = None, top_k: int | None = None) -> DataFrame:
+    """The game ranking over any game log, or over its entries with their counts."""
+    return sim.cooccurrence_rank(log, entries=entries, above=ACTIVE_ABOVE, below=ACTIVE_BELOW, cap=POPULARITY_CAP,
+                                 top_k=top_k)
+
+
 def game_app_corun_rank(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rank every game app's co-run neighbours and store the ranked table.
 
@@ -67,6 +73,29 @@ def game_app_top_neighbors(spark: SparkSession, data_dir: str, k: int = AUDIENCE
     return game_ranking(spark, data_dir, top_k=k)
 
 
+def corun_rank_changes(spark: SparkSession, data_dir: str, k: int = AUDIENCE_NEIGHBORS) -> DataFrame:
+    """How the newest logged day changed each game app's ``k`` nearest neighbours.
+
+    One row per neighbour that came, went (null rank on one side) or moved.  The
+    log is read once: its rows are counted per day first, those of other
+    categories only to learn the newest day, and both rankings start from the counts.
+    """
+    runs = app_runs(spark, data_dir)
+    game = F.coalesce(F.col("gp").rlike(GAME_PATTERN), F.lit(False))
+    of_game = lambda c: F.when(game, c)
+    daily = storage.materialize(runs.groupBy(
+        game.alias("game"), "dt", of_game(F.col("aid")).alias("user_id"), of_game(F.col("pkgname")).alias("item_id"),
+        of_game(day_of_epoch_seconds("uptime")).alias("t")).agg(F.count(F.lit(1)).alias("c")))
+    newest = daily.agg(F.max("dt")).first()[0]
+
+    def nearest(rows: DataFrame, name: str) -> DataFrame:
+        entries = rows.where("game").groupBy("user_id", "item_id", "t").agg(F.sum("c").alias("c"))
+        ranked = rank_games(entries=entries, top_k=k).where("neighbor_id <> item_id")
+        return ranked.select("item_id", "neighbor_id", F.col("rn").alias(name))
+    old = nearest(daily.where(F.col("dt") < newest), "old_rn")
+    return old.join(nearest(daily, "new_rn"), ["item_id", "neighbor_id"], "full").where("not old_rn <=> new_rn")
+
+
 def game_app_rank_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The game ranking re-ranked within the second app."""
     edges = game_ranking(spark, data_dir).drop("rn")
@@ -219,4 +248,4 @@ def game_app_corun_rank_by_catalog_category(spark: SparkSession, data_dir: str)
     runs = app_runs(spark, data_dir).join(F.broadcast(games), "pkgname", "left_semi")
     log = runs.select(F.col("aid").alias("user_id"), F.col("pkgname").alias("item_id"),
                       day_of_epoch_seconds("uptime").alias("t"))
-    return sim.cooccurrence_rank(log, above=ACTIVE_ABOVE, below=ACTIVE_BELOW, cap=POPULARITY_CAP)
+    return rank_games(log)

@@ -293,6 +293,74 @@ FROM item_log
 WHERE _col4 AND (_col0 IS NULL OR _col1 IS NULL OR _col2 IS NULL
                  OR NOT regexp_full_match(_col2, '-?[0-9]+') OR TRY_CAST(_col2 AS BIGINT) IS NULL)"""
 
+INSTALL_ATTRIBUTION = """
+WITH i AS (SELECT DISTINCT aid, pkg, ts FROM ad_install WHERE aid IS NOT NULL AND pkg IS NOT NULL AND ts IS NOT NULL),
+last AS (
+    SELECT i.*, (SELECT max(c.ts) FROM ad_click c WHERE c.aid = i.aid AND c.pkg = i.pkg AND c.ts <= i.ts) AS clicked,
+           (SELECT max(s.ts) FROM ad_show s WHERE s.aid = i.aid AND s.pkg = i.pkg AND s.ts <= i.ts) AS shown
+    FROM i
+)
+SELECT aid, pkg, ts AS install_ts,
+       CASE WHEN clicked IS NOT NULL THEN 'click' WHEN shown IS NOT NULL THEN 'show' ELSE 'none' END AS touch,
+       coalesce(clicked, shown) AS touch_ts
+FROM last"""
+
+_OLDER_RANK = ranked_sql(cooccurrence_sql(f"{GAME_ROWS} AND dt < (SELECT max(dt) FROM app_runs)"))
+
+CORUN_RANK_CHANGES = f"""
+SELECT item_id, neighbor_id, old.rn AS old_rn, new.rn AS new_rn
+FROM (SELECT * FROM ({_OLDER_RANK}) WHERE rn <= 20 AND item_id <> neighbor_id) old
+FULL JOIN (SELECT * FROM ({GAME_APP_CORUN_RANK}) WHERE rn <= 20 AND item_id <> neighbor_id) new
+USING (item_id, neighbor_id)
+WHERE old.rn IS DISTINCT FROM new.rn"""
+
+_BEFORE_LOGS = ranked_sql(cooccurrence_sql(f"{GAME_ROWS} AND dt < '2024-03-28'"))
+
+RECOMMENDATION_BACKTEST = f"""
+WITH ranking AS ({_BEFORE_LOGS}),
+owned AS (
+    SELECT DISTINCT aid, pkg FROM install_history
+    WHERE aid IS NOT NULL AND pkg IS NOT NULL AND install_ts < TIMESTAMP '2024-03-28'
+),
+scored AS (
+    SELECT owned.aid, ranking.neighbor_id AS pkg, max(ranking.score) AS score
+    FROM owned JOIN ranking ON ranking.item_id = owned.pkg AND ranking.rn <= 20 GROUP BY 1, 2
+),
+best AS (
+    SELECT aid, pkg, row_number() OVER (PARTITION BY aid ORDER BY score DESC, pkg) AS rn
+    FROM scored ANTI JOIN owned USING (aid, pkg)
+),
+target AS (
+    SELECT DISTINCT aid, pkg FROM ad_install ANTI JOIN owned USING (aid, pkg)
+    WHERE aid IS NOT NULL AND pkg IS NOT NULL AND ts >= TIMESTAMP '2024-03-28'
+),
+device AS (SELECT DISTINCT aid FROM best SEMI JOIN target USING (aid)),
+counted AS (
+    SELECT k, (SELECT count(*) FROM device) AS devices, (SELECT count(*) FROM target SEMI JOIN device USING (aid)) AS targets,
+           (SELECT count(*) FROM best SEMI JOIN device USING (aid) WHERE rn <= k) AS recommended,
+           (SELECT count(*) FROM best SEMI JOIN target USING (aid, pkg) WHERE rn <= k) AS hits
+    FROM (VALUES (1), (5), (10)) depth(k)
+)
+SELECT *, hits / nullif(CAST(recommended AS DOUBLE), 0) AS "precision", hits / nullif(CAST(targets AS DOUBLE), 0) AS recall
+FROM counted"""
+
+NIGHTLY_AUDIENCE_RUN = " UNION ALL ".join(
+    [f"SELECT '{name}' AS table_name, count(*) AS n_rows FROM ({sql})" for name, sql in (
+        ("app_rank", GAME_APP_CORUN_RANK), ("ctr", OFFER_CTR), ("cvr", OFFER_CVR), ("audience_ctr", AUDIENCE_CTR),
+        ("audience_cvr", AUDIENCE_CVR))]
+    + [f"SELECT 'audience_{k}', count(*) FROM ({AUDIENCE_TIERS}) WHERE tier = {k}" for k in (20, 40, 100, 200)])
+
+ITEM_ACTION_RECORDS = f"""
+SELECT _col0 AS user_id, _col1 AS item_id, {ITEM_LOG_TIME} AS day, _col3 AS channel, _col4 AS counted
+FROM item_log WHERE _col2 IS NULL OR {ITEM_LOG_TIME} IS NOT NULL"""
+
+SQL_CATEGORY_CHART = """
+SELECT c.gp, CAST(count(*) OVER above + 1 AS INTEGER) AS rn, c.pkgname, n AS devices
+FROM app_catalog c JOIN (SELECT pkgname, count(DISTINCT aid) AS n FROM app_runs GROUP BY 1) USING (pkgname)
+WHERE n > 0
+WINDOW above AS (PARTITION BY c.gp ORDER BY n DESC, c.pkgname ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+QUALIFY rn <= 10"""
+
 # ------------------------------------------------------------------ ratings
 
 _PARSED = r"""parsed AS (
@@ -538,4 +606,10 @@ BY_QUERY = {
     "game_category_coverage": GAME_CATEGORY_COVERAGE,
     "game_app_corun_rank_by_catalog_category": GAME_APP_CORUN_RANK_BY_CATALOG_CATEGORY,
     "offer_daily_funnel": OFFER_DAILY_FUNNEL,
+    "install_attribution": INSTALL_ATTRIBUTION,
+    "corun_rank_changes": CORUN_RANK_CHANGES,
+    "recommendation_backtest": RECOMMENDATION_BACKTEST,
+    "nightly_audience_run": NIGHTLY_AUDIENCE_RUN,
+    "item_action_records": ITEM_ACTION_RECORDS,
+    "sql_category_chart": SQL_CATEGORY_CHART,
 }

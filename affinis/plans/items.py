@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from affinis.functions.scores import integer_text
 from affinis.operators import affinity as sim
 from affinis.sources import schemas, storage
-from affinis.sources.tables import load, read_orc, write_orc
+from affinis.sources.records import bind_records
+from affinis.sources.tables import load, read_orc, save_table, table_path, write_orc
 
 USER, ITEM, TIME, CHANNEL, FLAG = (f"_col{i}" for i in range(5))
 
@@ -53,3 +54,15 @@ def item_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return (sim.filter_flagged(log, FLAG)
             .select(USER, ITEM, TIME, reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
+
+
+def item_action_records(spark: SparkSession, data_dir: str, output: str | None = None,
+                        quarantine: str | None = None) -> DataFrame:
+    """The action log as typed records, stored as a table; rows that don't fit are stored aside.
+
+    The log is read with its own schema, so a missing or retyped column fails the job.
+    """
+    log = spark.read.parquet(table_path(data_dir, "item_log"))
+    records, unfit = bind_records(log, schemas.ITEM_ACTIONS, (USER, ITEM, TIME, CHANNEL, FLAG))
+    save_table(unfit, "item_action_quarantine", quarantine or storage.output_path(spark, "item_action_quarantine"))
+    return save_table(records, "item_action_records", output or storage.output_path(spark, "item_action_records"))

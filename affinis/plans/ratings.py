@@ -16,6 +16,7 @@ from affinis.sources.tables import load, read_delimited, save_table, write_text_
 SPLIT_WEIGHTS = (0.8, 0.2)
 SPLIT_SEED = 0
 ALS_SEED = 42
+RANKS, REGULARIZATIONS = (10, 50), (0.01, 0.1, 0.3)
 
 
 def rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,3 +153,31 @@ def als_collapsed_training_rmse(spark: SparkSession, data_dir: str) -> DataFrame
     model = mf.als_fit(collapsed, seed=ALS_SEED)
     scored = mf.als_predict(model, collapsed)
     return ev.rating_rmse(scored, collapsed, "n_pairs")
+
+
+def als_parameter_search(spark: SparkSession, data_dir: str, ranks: tuple[int, ...] = RANKS,
+                         regs: tuple[float, ...] = REGULARIZATIONS, output: str | None = None) -> DataFrame:
+    """Held-out error of every rank and regularization; the best setting's model is stored.
+
+    All settings learn from and are measured on one stored split.  Ratings whose user
+    or item isn't in the training rows can't be scored, whatever the setting.  The best
+    one then learns from all ratings.  Without any scored row the first setting counts
+    as best, and without ratings no model is stored.
+    """
+    sides = storage.materialize(rating_split(spark, data_dir))
+    train, test = (sides.where(sides["side"] == side).drop("side") for side in ("train", "test"))
+    for key in ("user_id", "item_id"):
+        test = test.join(train.select(key).distinct(), key, "left_semi")
+    test = storage.materialize(test)
+    n_scored = test.count()
+
+    def error(rank: int, reg: float) -> float | None:
+        scored = mf.als_predict(mf.als_fit(train, rank, reg=reg, seed=ALS_SEED), test)
+        return ev.rating_rmse(scored, test).first()["rmse"]
+    errors = {(rank, reg): error(rank, reg) if n_scored else None for rank in sorted(ranks) for reg in sorted(regs)}
+    best = min(errors, key=lambda setting: (errors[setting] or 0.0, setting))
+    if not sides.isEmpty():
+        model = mf.als_fit(sides.drop("side"), best[0], reg=best[1], seed=ALS_SEED)
+        model.write().overwrite().save(output or storage.output_path(spark, "als_best_model"))
+    return spark.createDataFrame([(*setting, n_scored, rmse, setting == best) for setting, rmse in errors.items()],
+                                 "rank int, reg double, n_scored bigint, rmse double, best boolean")

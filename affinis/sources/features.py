@@ -34,3 +34,10 @@ def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None)
     if num_features is not None:
         reader = reader.option("numFeatures", str(num_features))
     return reader.load(path)
+
+
+def write_libsvm(rows: DataFrame, path: str) -> str:
+    """Write ``label, indices, values`` (indices from 0) as LIBSVM text; returns ``path``."""
+    entries = F.transform(F.arrays_zip("indices", "values"), lambda e: F.concat_ws(":", e["indices"] + 1, e["values"]))
+    rows.select(F.concat_ws(" ", "label", F.array_join(entries, " "))).write.mode("overwrite").text(path)
+    return path

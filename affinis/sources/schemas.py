@@ -30,6 +30,14 @@ ITEM_LOG = T.StructType([
     T.StructField("_col4", T.BooleanType()),
 ])
 
+ITEM_ACTIONS = T.StructType([
+    T.StructField("user_id", T.StringType()),
+    T.StructField("item_id", T.StringType()),
+    T.StructField("day", T.LongType()),
+    T.StructField("channel", T.StringType()),
+    T.StructField("counted", T.BooleanType()),
+])
+
 AD_EVENTS = T.StructType([
     T.StructField("aid", T.StringType()),
     T.StructField("pkg", T.StringType()),

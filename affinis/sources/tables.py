@@ -25,6 +25,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_names(spark: SparkSession, data_dir: str) -> list[str]:
+    """The tables of ``data_dir``, which may lie in any file system that Spark reads."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(data_dir)
+    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [f.getPath().getName() for f in found]
+    return sorted(n.removesuffix(".parquet") for n in names if n.endswith(".parquet"))
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table of ``data_dir`` with its declared schema."""
     reader = spark.read

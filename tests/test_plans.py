@@ -5,9 +5,9 @@ import os
 
 import pytest
 
-from affinis.plans import ads, apps, features, files, history, items, ratings
+from affinis.plans import ads, apps, features, files, history, items, nightly, ratings, sql
 
-MODULES = (apps, ads, items, ratings, features, files, history)
+MODULES = (apps, ads, items, ratings, features, files, history, nightly, sql)
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "FlatMapGroupsInPandas")
 
 
