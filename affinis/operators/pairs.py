@@ -105,3 +105,25 @@ def blocked_pairs(entries: DataFrame, group: str, fields: Sequence[str],
             .where((F.col("_p") < F.col("_q")) | forward)
             .select(group, F.when(forward, F.col("x")).otherwise(F.col("y")).alias("x"),
                     F.when(forward, F.col("y")).otherwise(F.col("x")).alias("y")))
+
+
+def blocked_match(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str,
+                  block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Every row of ``left`` with every row of ``right`` that has the same ``key``.
+
+    Rows of a frequent key are split into blocks by their id on both sides, and
+    each pair of blocks is joined on its own, as in :func:`blocked_pairs`.  Both
+    sides are read twice, so they should be written tables or filters of them.
+    """
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / block_size).cast("int").alias(name))
+    counts = blocks(left, "_m").join(blocks(right, "_n"), key)
+    parts, keys = shuffle_partitions(left.sparkSession), [key, "_p", "_q"]
+
+    def dealt(rows: DataFrame, id_col: str, own: tuple[str, str], other: tuple[str, str]) -> DataFrame:
+        return (rows.join(counts, key)
+                .withColumn(own[0], F.pmod(F.xxhash64(id_col), F.col(own[1])).cast("int"))
+                .withColumn(other[0], F.explode(F.sequence(F.lit(0), F.col(other[1]) - 1)))
+                .drop("_m", "_n").repartition(parts, *keys))
+    return (dealt(left, left_id, ("_p", "_m"), ("_q", "_n"))
+            .join(dealt(right, right_id, ("_q", "_n"), ("_p", "_m")), keys).drop("_p", "_q"))

@@ -56,15 +56,16 @@ def test_spark_libsvm_reader_round_trip(spark, scratch):
 
 
 def test_delimited_inference_and_conform(spark, scratch):
-    path = os.path.join(scratch, "people")
+    path = os.path.join(scratch, "harbours")
     os.makedirs(path)
     with open(os.path.join(path, "data.csv"), "w") as fh:
-        fh.write("q\t20\t185\nc\t21\t186\ny\t22\t187\n")
+        fh.write("Lund\t7\t3100\nArvik\t12\t95\n")
     df = tables.read_delimited(spark, path, "\t")
     assert [f.dataType.simpleString() for f in df.schema.fields] == ["string", "int", "int"]
-    people = tables.project(df, {"name": "_c0", "age": "_c1", "high": "_c2"})
-    typed = tables.conform(people, spark.createDataFrame([], "name string, age int, high bigint").schema)
-    assert typed.schema.simpleString() == "struct<name:string,age:int,high:bigint>"
+    named = tables.project(df, {"harbour": "_c0", "berths": "_c1", "ships": "_c2"})
+    typed = tables.conform(named, spark.createDataFrame([], "harbour string, berths int, ships bigint").schema)
+    assert typed.schema.simpleString() == "struct<harbour:string,berths:int,ships:bigint>"
+    assert sorted(map(tuple, typed.collect())) == [("Arvik", 12, 95), ("Lund", 7, 3100)]
 
 
 def test_number_range_summary(spark):
