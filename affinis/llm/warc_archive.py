@@ -19,7 +19,7 @@ import uuid
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,6 +32,7 @@ FILE_BYTES = 16 << 20
 SHORTEST_REVISIT = 100
 DATE = "2024-01-01T00:00:00Z"
 _REVISIT_BYTES = 600
+_SLICE_BYTES = 1 << 14
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NAMESPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")
 
@@ -73,12 +74,20 @@ def _member(record: bytes) -> bytes:
 
 def read_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Headers and block of every record of a gzip-compressed archive."""
-    rest = archive
-    while rest := rest.lstrip(b"\0"):
-        unpacker = zlib.decompressobj(31)
-        record = unpacker.decompress(rest)
-        rest = unpacker.unused_data
-        head, _, body = record.partition(b"\r\n\r\n")
+    view, place = memoryview(archive), 0
+    while place < len(view):
+        if not view[place]:  # Padding between members.
+            place += 1
+            continue
+        # In slices, as the unpacker copies what it is given beyond the end of a member.
+        unpacker, parts = zlib.decompressobj(31), []
+        while not unpacker.eof:
+            if place >= len(view):
+                raise ValueError("the archive ends within a record")
+            parts.append(unpacker.decompress(view[place:place + _SLICE_BYTES]))
+            place += _SLICE_BYTES
+        place = min(place, len(view)) - len(unpacker.unused_data)
+        head, _, body = b"".join(parts).partition(b"\r\n\r\n")
         fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
         yield fields, body[:int(fields["Content-Length"])]
 
@@ -216,10 +225,10 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                     stored = fields["WARC-Type"] == "response"
                     if stored and hashlib.sha256(payload).hexdigest() != digest:
                         raise ValueError(f"{fields['WARC-Record-ID']} is damaged")
-                    rows.append({"page_id": fields["Page-ID"] or None, "url": fields["WARC-Target-URI"],
+                    rows.append({"page_id": unquote(fields["Page-ID"]) or None, "url": fields["WARC-Target-URI"],
                                  "record_type": fields["WARC-Type"],
                                  "payload_bytes": int(http.rsplit(b"Content-Length: ", 1)[1]), "payload_digest": digest,
-                                 "refers_to": fields.get("Refers-To-Page-ID"), "html": payload.decode() if stored else None})
+                                 "refers_to": unquote(fields.get("Refers-To-Page-ID", "")) or None, "html": payload.decode() if stored else None})
                     if len(rows) == 1000:
                         yield pa.RecordBatch.from_pylist(rows, schema=arrow)
                         rows = []

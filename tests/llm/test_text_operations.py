@@ -125,6 +125,20 @@ def test_archives_read_back(spark, tmp_path):
     assert rows["1"].html == page
 
 
+def test_archives_keep_text_ids_and_many_revisits(spark, tmp_path):
+    draw = random.Random(8)
+    html = [draw.randbytes(k).hex() for k in (40, 60, 70, 40000)]  # The first one is too short to be referred to.
+    rows = [(f"page {k:03}%20é", None, html[k % 4]) for k in range(60)]
+    pages = spark.createDataFrame(rows, "page_id string, url string, html string")
+    folder = warc_archive.write_archives(pages, str(tmp_path / "out"), file_bytes=50_000)
+    found = {r.page_id: r for r in warc_archive.read_archives(spark, folder).collect()}
+    assert len(found) == 60 and len(list((tmp_path / "out").glob("*.warc.gz"))) > 1
+    for k, (page, _, text) in enumerate(rows):
+        first = rows[k % 4][0] if k > 3 and k % 4 else None
+        assert (found[page].refers_to, found[page].html) == (first, None if first else text)
+        assert found[page].payload_digest == hashlib.sha256(text.encode()).hexdigest()
+
+
 def test_changed_lines_stay_once(spark):
     rows = spark.createDataFrame([(1, BASE + "\nshort"), (2, "short\n" + BASE.upper()), (3, None)], "doc_id long, text string")
     assert {r.doc_id: r.dropped for r in fuzzy_lines.repeated_lines(rows).collect()} == {1: [], 2: [0, 1], 3: []}
