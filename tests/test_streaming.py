@@ -5,8 +5,10 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from affinis.operators import affinity as sim
 from affinis.plans import ads, apps, history
 from affinis.streaming import jobs as streams
+from affinis.streaming.ranking import RankingUpkeep
 from tests.helpers import rows_of
 
 TABLES = ("app_runs", "ad_show", "ad_click", "ad_install")
@@ -68,6 +70,24 @@ def test_corun_rank_refresh_equals_batch_after_restart(spark, split_sources, tmp
     assert rows_of(got) == rows_of(apps.game_ranking(spark, folder))
 
 
+def test_ranking_follows_every_batch_and_counts_a_replay_once(spark, tmp_path):
+    # Made up: users grow past the bounds, repeat rows, and one batch comes again after it stopped half-way.
+    rows = [[(None if k % 9 == 0 else f"u{k * (b + 3) % 11}", f"i{k * k % 7}", k % 4) for k in range(25)] for b in range(4)]
+    batches = [spark.createDataFrame(r, "user_id string, item_id string, t long") for r in rows]
+    upkeep = RankingUpkeep(spark, str(tmp_path), 1, 9, 9)
+    upkeep.entries.add(sim.interaction_entries(batches[0]), 0)
+    seen = None
+    for epoch, batch in enumerate(batches):
+        seen = batch if seen is None else seen.unionByName(batch)
+        for _ in range(2):
+            upkeep.update(sim.interaction_entries(batch), epoch)
+        expected = rows_of(sim.cooccurrence_rank(seen, above=1, below=9, cap=9))
+        assert rows_of(upkeep.ranking.current()) == expected
+        if epoch == 1:
+            assert expected
+            upkeep.compact(epoch)
+
+
 def test_popularity_stream_handles_devices_crossing_the_cap(spark, split_sources, tmp_path):
     folder, sources = split_sources
     got = streams.stream_game_app_popularity(spark, folder, root=str(tmp_path / "pop"),
