@@ -168,6 +168,28 @@ def test_lines_with_a_changed_word_are_found_as_by_comparing_all(spark):
     assert found == expected and len(found) > 100
 
 
+def test_simhash_has_the_bits_of_most_hashes(spark):
+    draw = random.Random(6)
+    for size in (1, 2, 511, 512):
+        hashes = [draw.getrandbits(64) - (1 << 63) for _ in range(size)]
+        found = spark.createDataFrame([(hashes,)], "h array<long>").select(fuzzy_lines.simhash(F.col("h"), F.size("h"))).first()[0]
+        assert found == sum(1 << b for b in range(63) if 2 * sum(h >> b & 1 for h in hashes) > size)
+
+
+def test_most_lines_with_two_changed_words_are_found(spark):
+    draw = random.Random(9)
+    word = lambda: "".join(draw.choices("abcdefghij", k=draw.randint(2, 7)))
+    rows = []
+    for k in range(200):  # made-up lines with two words replaced
+        words = [word() for _ in range(draw.choice([20, 50]))]
+        changed = list(words)
+        for place in draw.sample(range(len(words)), 2):
+            changed[place] = word()
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(changed))]
+    found = fuzzy_lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sum(bool(r.dropped) for r in found) >= 180
+
+
 def test_near_duplicates_with_missing_or_repeated_ids(spark):
     other, third = (" ".join(f"{name}{i}" for i in range(60)) for name in ("other", "third"))
     rows = spark.createDataFrame([(None, BASE), (None, other), (None, other), (1, third), (1, BASE), (1, BASE)],
