@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from affinis.sources.tables import load, table_names
+from affinis.sources.tables import query_tables
 
 CATEGORY_CHART = """
 WITH reach AS (
@@ -17,21 +17,6 @@ SELECT gp, rn, pkgname, devices FROM chart WHERE rn <= 10
 """
 
 
-def query_tables(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
-    """The result of any SQL statement over the tables of ``data_dir``.
-
-    The names belong to a session of their own with the settings of ``spark``, so
-    they neither hide its views nor reach a statement about another folder.
-    """
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(key):
-            session.conf.set(key, value)
-    for name in table_names(spark, data_dir):
-        load(session, data_dir, name).createOrReplaceTempView(name)
-    return session.sql(statement)
-
-
 def sql_category_chart(spark: SparkSession, data_dir: str, statement: str = CATEGORY_CHART) -> DataFrame:
     """Each catalog category's ten apps that ran on the most devices, or the answer to another statement."""
     return query_tables(spark, data_dir, statement)

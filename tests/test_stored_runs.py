@@ -10,6 +10,7 @@ from affinis.operators import audience
 from affinis.operators.evaluation import area_under_curve, recommendation_hits
 from affinis.plans import ads, features, items, nightly, ratings, sql
 from affinis.sources.records import bind_records
+from affinis.sources.tables import query_tables
 from tests.helpers import rows_of
 
 TABLES = ("app_rank", "audience_20", "audience_40", "audience_100", "audience_200", "ctr", "cvr", "audience_ctr", "audience_cvr")
@@ -111,9 +112,9 @@ def test_statements_see_only_their_own_folder(spark, scratch):
     for name, value in (("one", 1), ("two", 2)):
         write(spark, os.path.join(scratch, name), "numbers", [(value,)], "n int")
     write(spark, os.path.join(scratch, "one"), "only_here", [(3,)], "n int")
-    one, two = (sql.query_tables(spark, os.path.join(scratch, f), "SELECT sum(n) AS n FROM numbers") for f in ("one", "two"))
+    one, two = (query_tables(spark, os.path.join(scratch, f), "SELECT sum(n) AS n FROM numbers") for f in ("one", "two"))
     assert (one.first().n, two.first().n) == (1, 2)
     assert sql.sql_category_chart(spark, os.path.join(scratch, "one"), "SELECT * FROM only_here, numbers").count() == 1
     with pytest.raises(Exception, match="only_here"):
-        sql.query_tables(spark, os.path.join(scratch, "two"), "SELECT * FROM only_here")
+        query_tables(spark, os.path.join(scratch, "two"), "SELECT * FROM only_here")
     assert not spark.catalog.tableExists("numbers")
