@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinis.functions.scores import day_of_timestamp
+from affinis.functions.scores import day_of_epoch_seconds, day_of_timestamp
 from affinis.operators import audience as aud
 from affinis.operators import affinity as sim
 from affinis.operators import evaluation
@@ -24,6 +24,9 @@ WIDEST_TIER = max(TIERS)
 RECOMMENDED = 10
 # The first day of the three-day ad logs.
 LOGS_BEGIN = "2024-03-28"
+# The first and last day of the run log.
+RUN_DAYS = ("2024-03-01", "2024-03-30")
+WEEKS = 4
 
 
 def _logs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -172,6 +175,29 @@ def install_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribute_installs(*_logs(spark, data_dir, "ad_show", "ad_click", "ad_install"))
 
 
+def install_retention(spark: SparkSession, data_dir: str, run_days: tuple[str, str] = RUN_DAYS) -> DataFrame:
+    """Per app and week after the install: installs, and how many of their devices still ran it.
+
+    An install is a device's first of an app.  It counts in the weeks that lie wholly
+    within the days of the run log.  Runs are reduced to one row per device, app and
+    day before they meet the installs.
+    """
+    first_day, last_day = (F.unix_date(F.lit(day).cast("date")) for day in run_days)
+    logged = load(spark, data_dir, "ad_install").withColumnRenamed("ts", "install_ts")
+    installs = (_history(spark, data_dir).unionByName(logged).dropna().groupBy("aid", "pkg")
+                .agg(day_of_timestamp(F.min("install_ts")).alias("installed")))
+    ran = (app_runs(spark, data_dir).select("aid", F.col("pkgname").alias("pkg"), day_of_epoch_seconds("uptime").alias("day"))
+           .dropna().distinct())
+    week = F.ceil((F.col("day") - F.col("installed")) / 7).cast("int")
+    used = (installs.join(ran, ["aid", "pkg"], "left").groupBy("aid", "pkg", "installed")
+            .agg(F.collect_set(F.when(week.between(1, WEEKS), week)).alias("used")))
+    weeks = F.filter(F.sequence(F.lit(1), F.lit(WEEKS)), lambda w: (F.col("installed") + 7 * w - 6 >= first_day)
+                     & (F.col("installed") + 7 * w <= last_day))
+    counts = used.select("pkg", "used", F.explode(weeks).alias("week")).groupBy("pkg", "week").agg(
+        F.count(F.lit(1)).alias("installs"), F.count_if(F.array_contains("used", F.col("week"))).alias("retained"))
+    return counts.withColumn("retention", aud.rate("retained", "installs"))
+
+
 def app_coinstall_rank(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Co-install affinity over the install history, stored for the audience jobs."""
     log = _history(spark, data_dir).select(

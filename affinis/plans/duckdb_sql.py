@@ -305,6 +305,25 @@ SELECT aid, pkg, ts AS install_ts,
        coalesce(clicked, shown) AS touch_ts
 FROM last"""
 
+INSTALL_RETENTION = """
+WITH i AS (
+    SELECT aid, pkg, CAST(min(ts) AS DATE) AS d
+    FROM (SELECT aid, pkg, install_ts AS ts FROM install_history UNION ALL SELECT aid, pkg, ts FROM ad_install)
+    WHERE aid IS NOT NULL AND pkg IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2
+),
+due AS (
+    SELECT i.*, CAST(w AS INTEGER) AS week, d + CAST(7 * w - 6 AS INTEGER) AS a, d + CAST(7 * w AS INTEGER) AS b
+    FROM i, range(1, 5) weeks(w)
+),
+r AS (SELECT DISTINCT aid, pkgname, DATE '1970-01-01' + CAST(floor(uptime / 86400.0) AS INTEGER) AS d FROM app_runs)
+SELECT pkg, week, count(*) AS installs, count(*) FILTER (WHERE kept) AS retained,
+       count(*) FILTER (WHERE kept) / CAST(count(*) AS DOUBLE) AS retention
+FROM (
+    SELECT due.*, EXISTS (SELECT 1 FROM r WHERE r.aid = due.aid AND r.pkgname = due.pkg AND r.d BETWEEN due.a AND due.b) AS kept
+    FROM due WHERE a >= DATE '2024-03-01' AND b <= DATE '2024-03-30'
+)
+GROUP BY 1, 2"""
+
 _OLDER_RANK = ranked_sql(cooccurrence_sql(f"{GAME_ROWS} AND dt < (SELECT max(dt) FROM app_runs)"))
 
 CORUN_RANK_CHANGES = f"""
@@ -607,6 +626,7 @@ BY_QUERY = {
     "game_app_corun_rank_by_catalog_category": GAME_APP_CORUN_RANK_BY_CATALOG_CATEGORY,
     "offer_daily_funnel": OFFER_DAILY_FUNNEL,
     "install_attribution": INSTALL_ATTRIBUTION,
+    "install_retention": INSTALL_RETENTION,
     "corun_rank_changes": CORUN_RANK_CHANGES,
     "recommendation_backtest": RECOMMENDATION_BACKTEST,
     "nightly_audience_run": NIGHTLY_AUDIENCE_RUN,
