@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from affinis.functions.scores import day_of_epoch_seconds
 from affinis.operators import affinity as sim
+from affinis.operators import factorization as mf
 from affinis.operators import summaries
 from affinis.operators.dictionary import count_items, encode_edges, item_dictionary
 from affinis.sources import schemas, storage
@@ -249,3 +250,29 @@ def game_app_corun_rank_by_catalog_category(spark: SparkSession, data_dir: str)
     log = runs.select(F.col("aid").alias("user_id"), F.col("pkgname").alias("item_id"),
                       day_of_epoch_seconds("uptime").alias("t"))
     return rank_games(log)
+
+
+def app_usage_recommendations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Two apps per device that it hasn't run, by factorizing how often devices run apps.
+
+    The model, the names behind its ids (``devices`` and ``apps``) and the
+    recommendations are stored under ``root``.  A log without complete rows gives no rows.
+    """
+    root = root or storage.output_path(spark, "app_usage")
+    runs = app_runs(spark, data_dir).select("aid", "pkgname").dropna()
+    counts = storage.materialize(runs.groupBy("aid", "pkgname").agg(F.count(F.lit(1)).cast("float").alias("rating")))
+    names = {}
+    for column, table in (("aid", "devices"), ("pkgname", "apps")):
+        save_table(item_dictionary(counts, column).select(column, F.col("item_idx").cast("int").alias(f"{column}_id")),
+                   f"app_usage_{table}", f"{root}/{table}")
+        names[column] = spark.read.parquet(f"{root}/{table}")
+    rated = storage.materialize(counts.join(names["aid"], "aid").join(names["pkgname"], "pkgname").select(
+        F.col("aid_id").alias("user_id"), F.col("pkgname_id").alias("item_id"), "rating"))
+    if rated.isEmpty():
+        return spark.createDataFrame([], "aid string, rn int, pkg string, score double")
+    model = mf.als_fit(rated, implicit=True)
+    model.write().overwrite().save(f"{root}/model")
+    best = mf.als_recommend_new(model, rated)
+    named = (best.join(names["aid"], best["user_id"] == F.col("aid_id")).join(names["pkgname"], best["item_id"] == F.col("pkgname_id"))
+             .select("aid", "rn", F.col("pkgname").alias("pkg"), F.col("prediction").alias("score")))
+    return save_table(named, "app_usage_recommendations", f"{root}/recommendations")
