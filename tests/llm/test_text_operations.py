@@ -190,6 +190,19 @@ def test_most_lines_with_two_changed_words_are_found(spark):
     assert sum(bool(r.dropped) for r in found) >= 180
 
 
+def test_lines_with_a_fifth_of_their_words_changed_are_found(spark):
+    draw = random.Random(10)
+    word = lambda letters: "".join(draw.choices("abcdefghij", k=letters))
+    rows = []
+    for k in range(100):  # made-up lines with every fifth word, a short one, replaced, left out or followed by another
+        words = [word(4 if i % 5 == 2 else 6) for i in range(draw.choice([10, 15, 30, 60]))]
+        change = draw.choice([lambda w: [word(4)], lambda w: [], lambda w: [w, word(4)]])
+        changed = [x for i, w in enumerate(words) for x in (change(w) if i % 5 == 2 else [w])]
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(changed))]
+    found = fuzzy_lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("size(dropped) > 0")
+    assert sorted(r.doc_id for r in found.collect()) == list(range(1, 200, 2))
+
+
 def test_near_duplicates_with_missing_or_repeated_ids(spark):
     other, third = (" ".join(f"{name}{i}" for i in range(60)) for name in ("other", "third"))
     rows = spark.createDataFrame([(None, BASE), (None, other), (None, other), (1, third), (1, BASE), (1, BASE)],
